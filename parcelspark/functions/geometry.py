@@ -84,8 +84,11 @@ def bbox_of_parts(parts: Column) -> Column:
 
 
 def make_geometry(typ: Column, srid: Column, parts: Column) -> Column:
-    return F.struct(
-        typ.alias("type"), srid.cast("int").alias("srid"), bbox_of_parts(parts).alias("bbox"), parts.alias("parts")
+    return let(
+        parts,
+        lambda ps: F.struct(
+            typ.alias("type"), srid.cast("int").alias("srid"), bbox_of_parts(ps).alias("bbox"), ps.alias("parts")
+        ),
     )
 
 
@@ -338,6 +341,10 @@ def _centroid(g: Column) -> Column:
 
 def map_points(g: Column, fn) -> Column:
     """Apply ``fn(x, y) -> struct(x, y)`` to every vertex, recomputing the bbox."""
+    return let(g, lambda v: _map_points(v, fn))
+
+
+def _map_points(g: Column, fn) -> Column:
     parts = F.transform(
         g["parts"],
         lambda p: F.struct(
@@ -349,7 +356,12 @@ def map_points(g: Column, fn) -> Column:
 
 
 def with_srid(g: Column, srid: int) -> Column:
-    return F.when(g.isNotNull(), F.struct(g["type"].alias("type"), F.lit(srid).alias("srid"), g["bbox"], g["parts"]))
+    return let(
+        g,
+        lambda v: F.when(
+            v.isNotNull(), F.struct(v["type"].alias("type"), F.lit(srid).alias("srid"), v["bbox"], v["parts"])
+        ),
+    )
 
 
 def point(x: Column, y: Column, srid: int) -> Column:
@@ -376,6 +388,10 @@ def _rings_txt(rs: Column) -> Column:
 
 def to_wkt(g: Column) -> Column:
     """OGC WKT text with x first; doubles print as shortest round-trip decimals."""
+    return let(g, _to_wkt)
+
+
+def _to_wkt(g: Column) -> Column:
     parts = g["parts"]
     first = F.get(parts, 0)
     body = (
@@ -424,6 +440,10 @@ def geojson_type(g: Column) -> Column:
 
 def to_geojson(g: Column) -> Column:
     """RFC 7946 geometry object text, coordinates as [x, y] arrays."""
+    return let(g, _to_geojson)
+
+
+def _to_geojson(g: Column) -> Column:
 
     def xy(q):
         return F.array(q["x"], q["y"])

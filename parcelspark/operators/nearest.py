@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.sphere import EARTH_RADIUS_M, haversine_m
@@ -46,7 +46,7 @@ def nearest_by_label(
     sites: DataFrame,
     *,
     point_id: str = "pid",
-    start_m: float = 1000.0,
+    start_m: float | None = None,
     growth: float = 4.0,
     radius: float = EARTH_RADIUS_M,
 ) -> DataFrame:
@@ -55,16 +55,26 @@ def nearest_by_label(
     ``points``: (``point_id``, lon, lat). ``sites``: (label, name, lon, lat); the
     label may be NULL and is its own label then. Distances are rounded to 2 dp
     before comparison; ties go to the smallest name. Returns
-    (``point_id``, label, dist_m, name).
+    (``point_id``, label, dist_m, name). ``start_m`` defaults to the mean site
+    spacing over the sites' extent, so most points finish in the first round.
     """
     spark = points.sparkSession
     sites = sites.select("label", "name", "lon", "lat").filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    n_labels = sites.select(F.coalesce(F.col("label"), F.lit("\u0000null")).alias("k")).distinct().count()
+    st = sites.agg(
+        F.count_distinct(F.coalesce(F.col("label"), F.lit("\u0000null"))).alias("labels"),
+        F.count(F.lit(1)).alias("n"),
+        F.min("lon").alias("x0"), F.max("lon").alias("x1"), F.min("lat").alias("y0"), F.max("lat").alias("y1"),
+    ).first()
+    n_labels = st["labels"]
     empty = spark.createDataFrame([], f"{point_id} string, label string, dist_m double, name string").select(
         F.col(point_id).cast(points.schema[point_id].dataType).alias(point_id), "label", "dist_m", "name"
     )
-    if n_labels == 0:
+    if not n_labels:
         return empty
+    if start_m is None:
+        # about one site per start-radius square over the sites' extent
+        span_m = max(st["x1"] - st["x0"], st["y1"] - st["y0"]) * _DEG_M
+        start_m = min(max(span_m / math.sqrt(st["n"]), 250.0), 50_000.0)
     pending = points.select(point_id, "lon", "lat").filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     done = []
     k = 0
@@ -95,12 +105,15 @@ def nearest_by_label(
         if last:
             done.append(best)
             break
-        within = best.filter(F.col("dist_m") <= R)
-        counts = within.groupBy(point_id).agg(F.count(F.lit(1)).alias("n"))
-        full = counts.filter(F.col("n") == n_labels).select(point_id)
-        round_done = cut_lineage(within.join(full, point_id, "left_semi"), "nearest")
-        done.append(round_done)
-        pending = cut_lineage(pending.join(full, point_id, "left_anti"), "nearest-pending")
+        # a point is finished when every label has a site within R of it
+        w = Window.partitionBy(point_id)
+        best = best.withColumn(
+            "__ok", F.sum(F.when(F.col("dist_m") <= R, 1).otherwise(0)).over(w) == n_labels
+        )
+        best = cut_lineage(best, "nearest")
+        done.append(best.filter("__ok").drop("__ok"))
+        finished = best.filter("__ok").select(point_id).distinct()
+        pending = cut_lineage(pending.join(finished, point_id, "left_anti"), "nearest-pending")
         if pending.isEmpty():
             break
         k += 1
