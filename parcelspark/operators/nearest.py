@@ -121,3 +121,26 @@ def nearest_by_label(
     for d in done[1:]:
         out = out.unionByName(d)
     return out
+
+
+def distance_join(points: DataFrame, sites: DataFrame, max_m: float, radius: float = EARTH_RADIUS_M) -> DataFrame:
+    """Every (point, site) pair within ``max_m`` great-circle metres (rounded to 2 dp, inclusive).
+
+    ``points`` has (pid, lon, lat) and ``sites`` (sid, lon, lat) plus any
+    payload columns. Sites are copied into the lon/lat cells of size ``max_m``
+    that their search window touches, points go to their own cell, and the
+    equi-join on the cell finds every pair within the window.
+    """
+    cell = max_m / _DEG_M
+    dlon, dlat = _window(F.col("s_lat"), max_m)
+    sx = F.sequence(F.floor((F.col("s_lon") - dlon) / cell), F.floor((F.col("s_lon") + dlon) / cell))
+    sy = F.sequence(F.floor((F.col("s_lat") - dlat) / cell), F.floor((F.col("s_lat") + dlat) / cell))
+    cells = F.flatten(F.transform(sx, lambda i: F.transform(sy, lambda j: F.struct(i.alias("cx"), j.alias("cy")))))
+    s = sites.withColumnRenamed("lon", "s_lon").withColumnRenamed("lat", "s_lat").filter(
+        F.col("s_lon").isNotNull() & F.col("s_lat").isNotNull()
+    )
+    s = s.select("*", F.inline(cells))
+    p = points.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    p = p.withColumn("cx", F.floor(F.col("lon") / cell)).withColumn("cy", F.floor(F.col("lat") / cell))
+    d = F.round(haversine_m(F.col("lon"), F.col("lat"), F.col("s_lon"), F.col("s_lat"), radius), 2)
+    return p.join(s, ["cx", "cy"]).withColumn("distance_m", d).filter(F.col("distance_m") <= max_m).drop("cx", "cy")

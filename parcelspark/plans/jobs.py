@@ -678,3 +678,123 @@ def stats_digest(spark: SparkSession, layer_dir: str, n: int = 10) -> DataFrame:
         F.col("narrow_total").cast("bigint"),
     )
 
+
+
+# ----------------------------------------------------------------- distance queries
+
+
+def _stop_points(spark, d):
+    s = _layer(spark, d, "pt_stops").filter(G.is_nonempty(F.col("geom")) & (F.col("geom.type") == "POINT"))
+    pt = F.get(F.get(F.col("geom.parts"), 0)["rings"][0], 0)
+    return s.dropDuplicates(["stop_id"]).select("stop_id", "mode", pt["x"].alias("lon"), pt["y"].alias("lat"))
+
+
+def stops_distance_join(spark: SparkSession, layer_dir: str, max_distance_m: float = 400.0) -> DataFrame:
+    """Every (parcel centroid, transit stop) pair within a great-circle distance."""
+    from ..operators.nearest import distance_join
+
+    pts = _features(spark, layer_dir).select(
+        "parcel_id", F.col("centroid_lon").alias("lon"), F.col("centroid_lat").alias("lat")
+    )
+    return distance_join(pts, _stop_points(spark, layer_dir), max_distance_m).select(
+        "parcel_id", "stop_id", "mode", "distance_m"
+    )
+
+
+def nearby_parcels(spark: SparkSession, layer_dir: str, radius_km: float = 1.0, limit: int = 200) -> DataFrame:
+    """Batch radius search: for each train stop, candidates within the radius, nearest first, capped per stop."""
+    from pyspark.sql import Window
+
+    from ..operators.nearest import distance_join
+
+    stops = _stop_points(spark, layer_dir).filter(F.col("mode").contains("Train")).select(
+        F.col("stop_id"), F.col("lon"), F.col("lat")
+    )
+    flat = _flat(spark, layer_dir).select(
+        "parcel_id", "suitability_score", "suitability_tier", F.col("centroid_lon").alias("lon"),
+        F.col("centroid_lat").alias("lat"),
+    )
+    pairs = distance_join(stops, flat, min(radius_km, 10.0) * 1000.0)
+    w = Window.partitionBy("stop_id").orderBy("distance_m", "parcel_id")
+    return (
+        pairs.withColumn("position", F.row_number().over(w).cast("int"))
+        .filter(F.col("position") <= min(limit, 2000))
+        .select("stop_id", "parcel_id", "distance_m", "position", "suitability_score", "suitability_tier")
+    )
+
+
+def outline_layer(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """Envelope, convex hull measures and boundary length of every parcel row."""
+    from ..operators import kernels
+
+    p = _layer(spark, layer_dir, "parcels").filter(G.is_nonempty(F.col("geom")))
+    p = p.select("ufi", "geom", kernels.flat_rings(F.col("geom"), (0, 1, 2)).alias("flat"))
+    h = kernels.hull_measures(p, "flat", ["ufi", "geom"])
+    b = F.col("geom.bbox")
+    return h.select(
+        "ufi",
+        b["xmin"].alias("env_xmin"),
+        b["ymin"].alias("env_ymin"),
+        b["xmax"].alias("env_xmax"),
+        b["ymax"].alias("env_ymax"),
+        "hull_area",
+        "hull_perimeter",
+        (G.perimeter(F.col("geom")) + G.length(F.col("geom"))).alias("boundary_length"),
+        "hull_vertices",
+    )
+
+
+# ----------------------------------------------------------------- sites, exports and ingest
+
+
+def consolidation_site_components(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """Connected consolidation sites grown from chains of qualified pairs."""
+    from .sites import site_components
+
+    return cached_stage(
+        spark, layer_dir, "consolidation_sites", lambda: site_components(_pairs(spark, layer_dir), _candidates(spark, layer_dir))
+    )
+
+
+def _export_dir(spark, layer_dir, name):
+    from .stages import stage_location
+
+    return stage_location(spark, layer_dir, f"exports/{name}")
+
+
+def export_candidates_geojson(spark: SparkSession, layer_dir: str, limit: int = 200000) -> DataFrame:
+    """The highest-scoring candidates as one GeoJSON FeatureCollection file; returns the exported rows."""
+    from ..sources.export import SERVING_PROPERTIES, feature_json, write_feature_collection
+
+    flat = _flat(spark, layer_dir).filter(F.col("geometry_wkt").isNotNull())
+    top = rep.top_by(flat, [F.col("suitability_score").desc(), F.col("parcel_id")], limit, pos="feature_order")
+    top = top.withColumn("feature", feature_json(G.to_geojson(F.col("geom_ll")), list(SERVING_PROPERTIES)))
+    top = cached_stage(spark, layer_dir, "export_geojson_rows", lambda: top)
+    write_feature_collection(top, "feature_order", "feature", _export_dir(spark, layer_dir, "candidates_geojson"))
+    return top.select("feature_order", "parcel_id", "suitability_score", "suitability_tier")
+
+
+def export_candidates_ndjson(spark: SparkSession, layer_dir: str, limit: int = 200000) -> DataFrame:
+    """Candidates as newline-delimited GeoJSON features, Tier 1 first, up to the limit; returns the lines."""
+    from ..config import TIER_ORDER
+    from ..sources.export import SERVING_PROPERTIES, feature_json, write_ndjson
+
+    flat = _flat(spark, layer_dir).filter(F.col("geometry_wkt").isNotNull())
+    tier_idx = F.array_position(F.array(*[F.lit(t) for t in TIER_ORDER]), F.col("suitability_tier"))
+    top = rep.top_by(flat.withColumn("__tier", tier_idx), [F.col("__tier"), F.col("parcel_id")], limit, pos="line_number")
+    top = top.withColumn("feature", feature_json(G.to_geojson(F.col("geom_ll")), list(SERVING_PROPERTIES)))
+    top = cached_stage(spark, layer_dir, "export_ndjson_rows", lambda: top)
+    write_ndjson(top.orderBy("line_number"), "feature", _export_dir(spark, layer_dir, "candidates_ndjson"))
+    return top.select("line_number", "parcel_id", "suitability_tier")
+
+
+def parcel_layer_stream_ingest(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """Stream the parcel layer's files into the parcel stage table, resumable after a stop."""
+    import os
+
+    from ..streaming.ingest import ingest_parcels
+    from .stages import stage_location
+
+    base = stage_location(spark, layer_dir, "stream/parcels")
+    return ingest_parcels(spark, layer_dir, os.path.join(base, "table"), os.path.join(base, "_checkpoint"),
+                          file_glob="parcels.parquet")
