@@ -798,3 +798,29 @@ def parcel_layer_stream_ingest(spark: SparkSession, layer_dir: str) -> DataFrame
     base = stage_location(spark, layer_dir, "stream/parcels")
     return ingest_parcels(spark, layer_dir, os.path.join(base, "table"), os.path.join(base, "_checkpoint"),
                           file_glob="parcels.parquet")
+
+
+def geometry_format_convert(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """Parcel geometry as ISO WKB hex and GeoJSON, with a check that both convert back exactly."""
+    from ..operators.formats import wkb_round_trip
+
+    p = _layer(spark, layer_dir, "parcels").filter(G.is_nonempty(F.col("geom")))
+    return wkb_round_trip(p.select("ufi", "geom"), "geom", ["ufi"])
+
+
+def _index(spark, d):
+    from .cells import index_cells as build
+
+    return cached_stage(spark, d, "parcel_cell_index", lambda: build(_features(spark, d)))
+
+
+def index_cells(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """Every 100 m grid cell each parcel covers, with cells wholly inside marked core."""
+    return _index(spark, layer_dir)
+
+
+def index_stats(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """Summary of the parcel cell index: rows, parcels, cells, cells per parcel, core and edge cells."""
+    from .cells import index_stats as stats
+
+    return stats(_index(spark, layer_dir))
