@@ -267,6 +267,16 @@ def frontage_deficient_lots(spark: SparkSession, layer_dir: str) -> DataFrame:
     return rep.frontage_deficient(_frontage(spark, layer_dir), _topology(spark, layer_dir))
 
 
+# Road features per frontage class, as DuckDB SQL over the raw roads table.
+ROAD_CLASS_COUNTS_SQL = """
+SELECT CASE WHEN class_code IN (1, 2) THEN 'highway' WHEN class_code IN (3, 4) THEN 'arterial'
+            WHEN class_code = 5 THEN 'collector' WHEN class_code = 6 THEN 'local'
+            WHEN class_code = 8 THEN 'laneway' ELSE 'other' END AS road_class,
+       count(*) AS features, count(road_name) AS named_features, count(DISTINCT road_name) AS distinct_names
+FROM roads GROUP BY 1
+"""
+
+
 def road_classification(spark: SparkSession, layer_dir: str) -> DataFrame:
     """Road features per frontage class, with named and distinct-name counts."""
     roads = read_layer(spark, layer_dir, "roads")
@@ -466,6 +476,21 @@ def overlay_spatial_join(spark: SparkSession, layer_dir: str) -> DataFrame:
     return _overlay_join(spark, layer_dir)
 
 
+# Overlay code frequencies with family and rank, as DuckDB SQL over the raw overlays table.
+OVERLAY_CODE_COUNTS_SQL = """
+WITH c AS (SELECT zone_code, count(*) AS feature_count FROM overlays GROUP BY zone_code)
+SELECT zone_code, regexp_extract(zone_code, '^([^0-9]*)', 1) AS family, feature_count,
+       CAST(rank() OVER (ORDER BY feature_count DESC) AS INTEGER) AS rank_by_count
+FROM c
+"""
+
+# Per LGA code: parcel rows and the exact distinct plan count the estimate approximates.
+PLANS_PER_LGA_SQL = """
+SELECT pc_lgac, count(*) AS parcel_rows, CAST(count(DISTINCT pc_planno) AS DOUBLE) AS approx_distinct_plans
+FROM parcels GROUP BY pc_lgac
+"""
+
+
 def overlay_code_counts(spark: SparkSession, layer_dir: str) -> DataFrame:
     """Frequency of each overlay code, its family and its rank by count."""
     o = read_layer(spark, layer_dir, "overlays")

@@ -123,7 +123,9 @@ def score(assembled: DataFrame, params: Params = DEFAULT) -> DataFrame:
     )
 
 
-TERM_COLUMNS = tuple(name for name, _, _ in score_rules())
+def term_columns(params: Params = DEFAULT) -> tuple[str, ...]:
+    """Names of the term columns, in rule order."""
+    return tuple(name for name, _, _ in score_rules(params))
 
 
 def tier(score_col: Column) -> Column:

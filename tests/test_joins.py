@@ -132,3 +132,49 @@ def test_nearest_equals_brute_force(spark):
     )
     want = {(r.pid, r.label): (r.b.d, r.b.name) for r in brute}
     assert got == want
+
+
+def test_distance_join_equals_brute_force(spark):
+    from parcelspark.operators.nearest import distance_join
+
+    rnd = random.Random(11)
+    pts = [(f"p{i}", 145 + rnd.uniform(-0.02, 0.02), -37 + rnd.uniform(-0.02, 0.02)) for i in range(150)]
+    sites = [(i, 145 + rnd.uniform(-0.02, 0.02), -37 + rnd.uniform(-0.02, 0.02)) for i in range(30)]
+    P = spark.createDataFrame(pts, "pid string, lon double, lat double")
+    S = spark.createDataFrame(sites, "sid int, lon double, lat double")
+    got = sorted((r.pid, r.sid, r.distance_m) for r in distance_join(P, S, 400.0).collect())
+    brute = (
+        P.join(S.withColumnRenamed("lon", "slon").withColumnRenamed("lat", "slat"), how="cross")
+        .select("pid", "sid", F.round(haversine_m(F.col("lon"), F.col("lat"), F.col("slon"), F.col("slat")), 2).alias("d"))
+        .filter(F.col("d") <= 400.0)
+        .collect()
+    )
+    assert got == sorted((r.pid, r.sid, r.d) for r in brute)
+
+
+def test_connected_components_match_union_find(spark):
+    from parcelspark.plans.sites import connected_components
+
+    rnd = random.Random(5)
+    nodes = [f"n{i:03d}" for i in range(80)]
+    edges = [tuple(sorted(rnd.sample(nodes, 2))) for _ in range(70)]
+    edges += [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(40)]  # a long chain
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    df = spark.createDataFrame(edges, "parcel_1 string, parcel_2 string")
+    got = {r.node: r.site_id for r in connected_components(df).collect()}
+    members = {}
+    for n in got:
+        members.setdefault(find(n), []).append(n)
+    for root, ms in members.items():
+        assert {got[m] for m in ms} == {min(ms)}
