@@ -849,3 +849,55 @@ def index_stats(spark: SparkSession, layer_dir: str) -> DataFrame:
     from .cells import index_stats as stats
 
     return stats(_index(spark, layer_dir))
+
+
+# ----------------------------------------------------------------- polygon operations
+
+
+def buffer_layer(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """The 2 m round-ended corridor of every road feature: area and bounds."""
+    from .polygons import buffer_layer as build
+
+    return build(_layer(spark, layer_dir, "roads"))
+
+
+def repair_layer(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """Validity of every parcel row and the area and parts of its even-odd repair."""
+    from .polygons import repair_layer as build
+
+    return build(_layer(spark, layer_dir, "parcels"))
+
+
+def overlay_intersection_areas(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """Intersection, union and difference areas of parcels with the scored planning overlays."""
+    from .polygons import overlay_intersection_areas as build
+
+    return build(_overlay_join(spark, layer_dir), _features(spark, layer_dir), _layer(spark, layer_dir, "overlays"))
+
+
+def dissolve_zones(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """Planning zones merged by zone code: member count, summed and merged area, merged parts."""
+    from .polygons import dissolve
+
+    return dissolve(_layer(spark, layer_dir, "zones"), "zone_code")
+
+
+def simplify_layer(spark: SparkSession, layer_dir: str, tolerance: float = 1.0, preserve_topology: bool = True) -> DataFrame:
+    """Parcel outlines simplified at a tolerance, with vertex counts and areas before and after."""
+    from .polygons import simplify_layer as build
+
+    return build(_layer(spark, layer_dir, "parcels"), "ufi", tolerance, preserve_topology)
+
+
+def _tile_layer(spark, d):
+    from .polygons import tile_layer
+
+    return cached_stage(spark, d, "candidates_mvt", lambda: tile_layer(_flat(spark, d)))
+
+
+def tile_layer_prepare(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """Candidates with a repaired Web Mercator geometry, its area and bounds, ready for tiling."""
+    return _tile_layer(spark, layer_dir).select(
+        "parcel_id", "suitability_tier", "merc_area", "merc_xmin", "merc_ymin", "merc_xmax", "merc_ymax",
+        "is_valid_input",
+    )
