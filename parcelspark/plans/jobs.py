@@ -901,3 +901,48 @@ def tile_layer_prepare(spark: SparkSession, layer_dir: str) -> DataFrame:
         "parcel_id", "suitability_tier", "merc_area", "merc_xmin", "merc_ymin", "merc_xmax", "merc_ymax",
         "is_valid_input",
     )
+
+
+# ----------------------------------------------------------------- vector tiles
+
+
+def _tile_props(spark, d):
+    f = _flat(spark, d)
+    return f.select(
+        "parcel_id",
+        "zone_code",
+        "lga_name",
+        F.bround("area_sqm", 0).cast("int").alias("area_sqm"),
+        F.col("suitability_score").cast("int").alias("suitability_score"),
+        "suitability_tier",
+        F.col("num_adjacent_parcels").cast("int").alias("num_adjacent_parcels"),
+        F.bround("nearest_any_pt_m", 0).cast("int").alias("nearest_any_pt_m"),
+        "is_growth_area_lga",
+        F.col("compactness_index").cast("float").alias("compactness_index"),
+    )
+
+
+def _tile_features(spark, d):
+    from . import tiles
+
+    return cached_stage(
+        spark, d, "tile_features", lambda: tiles.tile_features(_tile_layer(spark, d), _tile_props(spark, d))
+    )
+
+
+def tile_features(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """Candidates assigned to map tiles for zooms 8-16, simplified, clipped and quantized per tile."""
+    t = _tile_features(spark, layer_dir)
+    return t.select("z", "x", "y", "parcel_id", G.num_points(F.col("tile_geom")).alias("vertices"),
+                    G.to_wkt(F.col("tile_geom")).alias("tile_wkt"), "suitability_tier")
+
+
+def tile_pyramid(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """One vector-tile blob per tile with byte and feature counts, written partitioned by zoom."""
+    from . import tiles
+    from .stages import stage_location
+
+    out = tiles.tile_pyramid(_tile_features(spark, layer_dir))
+    path = stage_location(spark, layer_dir, "tiles")
+    out.write.mode("overwrite").partitionBy("z").parquet(path)
+    return spark.read.parquet(path).select("z", "x", "y", "features", "bytes", "mvt")

@@ -52,3 +52,24 @@ def test_dissolve(spark):
     assert g.features == 3 and g.sum_area == 250.0 and g.merged_area == pytest.approx(200.0)
     assert g.merged_parts == 2  # the third box touches the union only at a point
     assert out["NRZ1"].merged_parts == 1
+
+
+def test_tile_encoding_round_trip(spark):
+    from parcelspark.plans import tiles
+    from parcelspark.functions import geometry as G
+
+    # one square lot in tile units at zoom 16, tile (0, 0)
+    rows = [(16, 0, 0, "p1", "POLYGON ((10 10, 10 110, 110 110, 110 10, 10 10))", "GRZ1", None, 504, 95,
+             "Tier 2 - Very Good", 3, 120, False, 0.75)]
+    schema = ("z int, x long, y long, parcel_id string, w string, zone_code string, lga_name string, area_sqm int, "
+              "suitability_score int, suitability_tier string, num_adjacent_parcels int, nearest_any_pt_m int, "
+              "is_growth_area_lga boolean, compactness_index float")
+    df = G.with_geometry(spark.createDataFrame(rows, schema), "w", "tile_geom", 3857).drop("w")
+    t = tiles.tile_pyramid(df).first()
+    assert t.features == 1 and t.bytes == len(t.mvt)
+    (feat,) = tiles.decode_tile(bytes(t.mvt))
+    assert feat["properties"]["parcel_id"] == "p1" and "lga_name" not in feat["properties"]
+    assert feat["properties"]["suitability_score"] == 95 and feat["properties"]["is_growth_area_lga"] is False
+    ring = feat["rings"][0]
+    area = sum(ring[i][0] * ring[i + 1][1] - ring[i + 1][0] * ring[i][1] for i in range(len(ring) - 1)) / 2
+    assert area == 10000  # exterior ring has positive area in tile coordinates
