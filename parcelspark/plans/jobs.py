@@ -946,3 +946,16 @@ def tile_pyramid(spark: SparkSession, layer_dir: str) -> DataFrame:
     path = stage_location(spark, layer_dir, "tiles")
     out.write.mode("overwrite").partitionBy("z").parquet(path)
     return spark.read.parquet(path).select("z", "x", "y", "features", "bytes", "mvt")
+
+
+def route_distances(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """Walking metres from each parcel to its nearest stop via the router named in the session conf.
+
+    With no router configured, or when it fails, walking_m is NULL.
+    """
+    from .routing import ROUTER_CONF, HttpRouter
+    from .routing import route_distances as build
+
+    url = spark.conf.get(ROUTER_CONF, None)
+    router = HttpRouter(url) if url else None
+    return build(_features(spark, layer_dir), _layer(spark, layer_dir, "pt_stops"), router)

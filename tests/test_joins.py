@@ -178,3 +178,29 @@ def test_connected_components_match_union_find(spark):
         members.setdefault(find(n), []).append(n)
     for root, ms in members.items():
         assert {got[m] for m in ms} == {min(ms)}
+
+
+def test_route_distances_with_stub_router(spark):
+    import numpy as np
+
+    from parcelspark.plans.routing import route_distances
+
+    feats = spark.createDataFrame([("a", 145.0, -37.0), ("b", 145.015, -37.0), ("c", None, None)],
+                                  "parcel_id string, centroid_lon double, centroid_lat double")
+    stops = parse_layer(spark.createDataFrame([(1, "POINT (145.001 -37.0)"), (2, "POINT (145.02 -37.0)")],
+                                              "stop_id bigint, geometry string"), 4326)
+
+    def stub(olon, olat, dlon, dlat):
+        # made-up router for the test: 1000 m per 0.01 degree of longitude, failing west of 145.005
+        d = np.abs(dlon - olon) * 100000.0
+        return np.where(olon < 145.005, np.nan, d)
+
+    out = {r.parcel_id: r for r in route_distances(feats, stops, stub).collect()}
+    assert set(out) == {"a", "b"}
+    assert out["a"].stop_id == 1 and out["a"].walking_m is None
+    assert out["b"].stop_id == 2 and out["b"].walking_m == pytest.approx(500.0)
+
+    def broken(*args):
+        raise RuntimeError("service down")
+
+    assert all(r.walking_m is None for r in route_distances(feats, stops, broken).collect())
