@@ -17,6 +17,9 @@ Registered SQL functions:
 * ``ps_simplify(wkt, tolerance, preserve_topology)`` -> WKT
 * ``ps_polygon_count(wkt)`` -> number of polygon parts
 * ``ps_clip(wkt, box_wkt)`` -> WKT of the part inside the box
+* ``ps_intersects(a, b)``, ``ps_shared_boundary(a, b, tolerance)``,
+  ``ps_contains_point(wkt, x, y)``, ``ps_boundary_in_buffer(a, b, distance)``:
+  the general-purpose JTS answers, used to cross-check the grid joins
 """
 
 from __future__ import annotations
@@ -44,6 +47,10 @@ _FUNCTIONS = {
     "ps_simplify": ("Simplify", T.StringType()),
     "ps_polygon_count": ("PolygonCount", T.IntegerType()),
     "ps_clip": ("ClipToBox", T.StringType()),
+    "ps_intersects": ("Intersects", T.BooleanType()),
+    "ps_shared_boundary": ("SharedBoundary", T.DoubleType()),
+    "ps_contains_point": ("ContainsPoint", T.BooleanType()),
+    "ps_boundary_in_buffer": ("BoundaryInBuffer", T.DoubleType()),
 }
 _REGISTERED: set[str] = set()
 

@@ -115,7 +115,9 @@ def near_interval(r: float) -> tuple[Column, Column]:
     slab_ok = slab_s.isNotNull() & slab_e.isNotNull() & u0.isNotNull() & v0.isNotNull() & (slab_s <= slab_e)
     start = F.least(a0, b0, F.when(slab_ok, slab_s))
     end = F.greatest(a1, b1, F.when(slab_ok, slab_e))
-    return F.greatest(start, F.lit(0.0)), F.least(end, F.lit(1.0))
+    # clip to the piece; an empty set (all parts NULL) must stay NULL, not become [0, 1]
+    found = start.isNotNull() & end.isNotNull()
+    return F.when(found, F.greatest(start, F.lit(0.0))), F.when(found, F.least(end, F.lit(1.0)))
 
 
 def road_intersections(features: DataFrame, roads: DataFrame, params: Params = DEFAULT) -> DataFrame:
