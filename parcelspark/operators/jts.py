@@ -18,7 +18,8 @@ Registered SQL functions:
 * ``ps_polygon_count(wkt)`` -> number of polygon parts
 * ``ps_clip(wkt, box_wkt)`` -> WKT of the part inside the box
 * ``ps_intersects(a, b)``, ``ps_shared_boundary(a, b, tolerance)``,
-  ``ps_contains_point(wkt, x, y)``, ``ps_boundary_in_buffer(a, b, distance)``:
+  ``ps_contains_point(wkt, x, y)``, ``ps_boundary_in_buffer(a, b, distance)``,
+  ``ps_measure(wkt, what)``, ``ps_touches(a, b)``:
   the general-purpose JTS answers, used to cross-check the grid joins
 """
 
@@ -51,6 +52,8 @@ _FUNCTIONS = {
     "ps_shared_boundary": ("SharedBoundary", T.DoubleType()),
     "ps_contains_point": ("ContainsPoint", T.BooleanType()),
     "ps_boundary_in_buffer": ("BoundaryInBuffer", T.DoubleType()),
+    "ps_measure": ("Measure", T.DoubleType()),
+    "ps_touches": ("Touches", T.BooleanType()),
 }
 _REGISTERED: set[str] = set()
 

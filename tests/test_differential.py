@@ -77,3 +77,45 @@ def test_frontage_matches_jts_buffer(spark, layers):
     clear = {k for k, v in want.items() if abs(v - 0.5) > 0.05}
     assert {k for k in got if k in clear} == {k for k in clear if want[k] > 0.5}
     assert max(abs(got[k] - want[k]) for k in got if k in want) <= 0.02
+
+
+def test_measures_match_jts(spark, layers):
+    from parcelspark.functions import crs
+
+    f = jobs._features(spark, layers)
+    g = F.col("geom")
+    w = G.to_wkt(g)
+    m = f.select(
+        "parcel_id", "area_sqm", "perimeter_m", "hull_area",
+        F.call_function("ps_measure", w, F.lit("area")).alias("a"),
+        F.call_function("ps_measure", w, F.lit("length")).alias("p"),
+        F.call_function("ps_measure", w, F.lit("hull_area")).alias("h"),
+        G.centroid(g).alias("c"),
+        F.call_function("ps_measure", w, F.lit("centroid_x")).alias("cx"),
+        F.call_function("ps_measure", w, F.lit("centroid_y")).alias("cy"),
+    ).collect()
+    assert len(m) > 800
+    for r in m:
+        assert r.area_sqm == pytest.approx(r.a, abs=0.006), r.parcel_id
+        assert r.perimeter_m == pytest.approx(r.p, abs=0.006), r.parcel_id
+        assert r.hull_area == pytest.approx(r.h, rel=1e-9, abs=1e-6), r.parcel_id
+        if r.a > 0:
+            assert r.c.x == pytest.approx(r.cx, abs=1e-6) and r.c.y == pytest.approx(r.cy, abs=1e-6), r.parcel_id
+
+
+def test_overlay_join_matches_jts(spark, layers):
+    f = _wkt(jobs._features(spark, layers), "parcel_id", "p")
+    o = _wkt(jobs._layer(spark, layers, "overlays").filter(G.is_nonempty(F.col("geom"))), "overlay_ufi", "o")
+    brute = (
+        f.join(o, _boxes_meet("p", "o", 1e-6))
+        .select("p_id", "o_id", F.call_function("ps_intersects", "p_wkt", "o_wkt").alias("i"),
+                F.call_function("ps_touches", "p_wkt", "o_wkt").alias("t"),
+                F.call_function("ps_shared_boundary", "p_wkt", "o_wkt", F.lit(1e-6)).alias("len"))
+        .filter(F.col("i") | (F.col("len") > 0))
+        .collect()
+    )
+    want = {(r.p_id, r.o_id): r.t for r in brute}
+    got = {(r.parcel_id, r.overlay_ufi): r.touches_only for r in jobs.overlay_spatial_join(spark, layers).collect()}
+    assert set(got) == set(want)
+    # JTS answers touches exactly; near-coincident edges can flip it, so allow a few
+    assert sum(1 for k in got if want[k] is not None and got[k] != want[k]) <= max(2, len(got) // 200)
