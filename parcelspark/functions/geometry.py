@@ -265,12 +265,17 @@ def max_dim(g: Column) -> Column:
     return F.array_max(F.transform(g["parts"], lambda p: p["dim"]))
 
 
+# Net area at or below this share of the bounding-box area is treated as zero by ``centroid``.
+ZERO_AREA_SHARE = 1e-6
+
+
 def centroid(g: Column) -> Column:
     """Planar centroid as struct(x, y), as OGC ST_Centroid defines it.
 
     Polygons: area-weighted over all polygon parts, shells adding and holes
-    subtracting whatever their orientation; with zero net area, the
-    length-weighted centroid of the rings. Lines: length-weighted. Points: the
+    subtracting whatever their orientation; with zero net area (up to float
+    noise, ``ZERO_AREA_SHARE`` of the box), the length-weighted centroid of the
+    rings. Lines: length-weighted. Points: the
     mean. Moments use the bounding-box corner as local origin for precision.
     """
     return F.when(g.isNotNull() & (F.size(g["parts"]) > 0), let(g, _centroid))
@@ -330,8 +335,14 @@ def _centroid(g: Column) -> Column:
             (F.aggregate(pts, F.lit(0.0), lambda acc, q: acc + (q["x"] - ox)) / F.size(pts) + ox).alias("x"),
             (F.aggregate(pts, F.lit(0.0), lambda acc, q: acc + (q["y"] - oy)) / F.size(pts) + oy).alias("y"),
         )
+        # Net area counts as zero when it is float noise next to the box: a self-crossing
+        # "bowtie" cancels to ~1e-15 m2, and to ~1e-8 of its box once reprojected.
+        box = (g["bbox"]["xmax"] - ox) * (g["bbox"]["ymax"] - oy)
         return (
-            F.when((s["top"] == 2) & (a["a"] != 0), F.struct((a["mx"] / a["a"] + ox).alias("x"), (a["my"] / a["a"] + oy).alias("y")))
+            F.when(
+                (s["top"] == 2) & (F.abs(a["a"]) > F.lit(ZERO_AREA_SHARE) * box),
+                F.struct((a["mx"] / a["a"] + ox).alias("x"), (a["my"] / a["a"] + oy).alias("y")),
+            )
             .when((s["top"] >= 1) & (m["a"] > 0), F.struct((m["mx"] / m["a"] + ox).alias("x"), (m["my"] / m["a"] + oy).alias("y")))
             .otherwise(mean)
         )

@@ -8,15 +8,17 @@ R_k (in degrees of latitude). Each site is copied into the cells that can hold
 a point within R_k of it (a conservative lon/lat window); each pending point
 looks only in its own cell. A (point, label) minimum found within R_k is exact,
 because every site closer than R_k was a candidate. Points with a label still
-unresolved move on to the next, wider round; the last round's window spans the
-globe, so every label resolves. Work per round is the number of
-(point, nearby site) pairs, and the rounds run only on the shrinking set of
-remote points. Each round's pending set is written to the shared folder, which
-cuts lineage between rounds.
+unresolved move on to the next, wider round, which searches only the labels
+some point still lacks; the last round's window spans the globe, so every
+label resolves. Work per round is the number of (point, nearby site) pairs,
+and the wide rounds run only on the shrinking set of remote points and rare
+labels. Each round's results and pending set are written to the shared
+folder, which cuts lineage between rounds.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +27,8 @@ from pyspark.sql import functions as F
 from ..functions.sphere import EARTH_RADIUS_M, haversine_m
 from ..session import cut_lineage
 
+log = logging.getLogger(__name__)
+
 _DEG_M = EARTH_RADIUS_M * math.pi / 180.0  # metres per degree of latitude on the sphere
 
 
@@ -59,13 +63,16 @@ def nearest_by_label(
     spacing over the sites' extent, so most points finish in the first round.
     """
     spark = points.sparkSession
+    null_key = "\u0000null"
     sites = sites.select("label", "name", "lon", "lat").filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    sites = sites.withColumn("lkey", F.coalesce(F.col("label"), F.lit(null_key)))
     st = sites.agg(
-        F.count_distinct(F.coalesce(F.col("label"), F.lit("\u0000null"))).alias("labels"),
         F.count(F.lit(1)).alias("n"),
         F.min("lon").alias("x0"), F.max("lon").alias("x1"), F.min("lat").alias("y0"), F.max("lat").alias("y1"),
     ).first()
-    n_labels = st["labels"]
+    # the distinct labels of a categorical column: a short list
+    all_labels = [r[0] for r in sites.select("lkey").distinct().collect()]
+    n_labels = len(all_labels)
     empty = spark.createDataFrame([], f"{point_id} string, label string, dist_m double, name string").select(
         F.col(point_id).cast(points.schema[point_id].dataType).alias(point_id), "label", "dist_m", "name"
     )
@@ -75,8 +82,11 @@ def nearest_by_label(
         # about one site per start-radius square over the sites' extent
         span_m = max(st["x1"] - st["x0"], st["y1"] - st["y0"]) * _DEG_M
         start_m = min(max(span_m / math.sqrt(st["n"]), 250.0), 50_000.0)
-    pending = points.select(point_id, "lon", "lat").filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    done = []
+    points = points.select(point_id, "lon", "lat").filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    n_points = points.count()
+    pending = points
+    resolved = None
+    active = all_labels
     k = 0
     while True:
         R = start_m * growth**k
@@ -86,8 +96,9 @@ def nearest_by_label(
         sx = F.sequence(F.floor((F.col("lon") - dlon) / cell), F.floor((F.col("lon") + dlon) / cell))
         sy = F.sequence(F.floor((F.col("lat") - dlat) / cell), F.floor((F.col("lat") + dlat) / cell))
         cells = F.flatten(F.transform(sx, lambda i: F.transform(sy, lambda j: F.struct(i.alias("cx"), j.alias("cy")))))
-        s_cells = sites.select(
+        s_cells = sites.filter(F.col("lkey").isin(*active)).select(
             "label",
+            "lkey",
             "name",
             F.col("lon").alias("s_lon"),
             F.col("lat").alias("s_lat"),
@@ -97,30 +108,32 @@ def nearest_by_label(
         cand = p_cells.join(s_cells, ["cx", "cy"]).select(
             point_id,
             "label",
+            "lkey",
             "name",
             F.round(haversine_m(F.col("lon"), F.col("lat"), F.col("s_lon"), F.col("s_lat"), radius), 2).alias("d"),
         )
-        best = cand.groupBy(point_id, "label").agg(F.min(F.struct("d", "name")).alias("b"))
-        best = best.select(point_id, "label", F.col("b.d").alias("dist_m"), F.col("b.name").alias("name"))
+        best = cand.groupBy(point_id, "lkey").agg(F.min(F.struct("d", "name", "label")).alias("b"))
+        best = best.select(
+            point_id, "lkey", F.col("b.label").alias("label"), F.col("b.d").alias("dist_m"), F.col("b.name").alias("name")
+        )
+        # a minimum within R is exact: every site closer than R was a candidate
+        new = best if last else best.filter(F.col("dist_m") <= R)
+        if resolved is not None:
+            new = new.join(resolved.select(point_id, "lkey"), [point_id, "lkey"], "left_anti")
+            new = resolved.unionByName(new)
+        resolved = cut_lineage(new, "nearest")
+        log.info("nearest search round %d (radius %.0f m, %d labels) done", k, R, len(active))
         if last:
-            done.append(best)
             break
-        # a point is finished when every label has a site within R of it
-        w = Window.partitionBy(point_id)
-        best = best.withColumn(
-            "__ok", F.sum(F.when(F.col("dist_m") <= R, 1).otherwise(0)).over(w) == n_labels
-        )
-        best = cut_lineage(best, "nearest")
-        done.append(best.filter("__ok").drop("__ok"))
-        finished = best.filter("__ok").select(point_id).distinct()
-        pending = cut_lineage(pending.join(finished, point_id, "left_anti"), "nearest-pending")
+        done = resolved.groupBy(point_id).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") == n_labels)
+        pending = cut_lineage(pending.join(done.select(point_id), point_id, "left_anti"), "nearest-pending")
         if pending.isEmpty():
             break
+        # keep searching only the labels that some point still lacks
+        per_label = {r[0]: r[1] for r in resolved.groupBy("lkey").count().collect()}
+        active = [lab for lab in all_labels if per_label.get(lab, 0) < n_points]
         k += 1
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out
+    return resolved.select(point_id, "label", "dist_m", "name")
 
 
 def distance_join(points: DataFrame, sites: DataFrame, max_m: float, radius: float = EARTH_RADIUS_M) -> DataFrame:
