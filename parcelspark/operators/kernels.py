@@ -342,3 +342,77 @@ def hull_measures(df: DataFrame, flat: str, keep: list[str] | None = None) -> Da
             yield pa.RecordBatch.from_arrays(cols, names=names)
 
     return src.mapInArrow(run, out_schema)
+
+
+# ---------------------------------------------------------------- distance intervals
+
+
+def _circle_interval(wx, wy, dx, dy, a, r):
+    b = 2.0 * (wx * dx + wy * dy)
+    c = wx * wx + wy * wy - r * r
+    disc = b * b - 4.0 * a * c
+    ok = disc >= 0
+    sq = np.sqrt(np.where(ok, disc, 0.0))
+    return np.where(ok, (-b - sq) / (2.0 * a), np.nan), np.where(ok, (-b + sq) / (2.0 * a), np.nan)
+
+
+def _linear_interval(c0, c1, lo, hi):
+    with np.errstate(divide="ignore", invalid="ignore"):
+        a = (lo - c0) / c1
+        b = (hi - c0) / c1
+    flat = c1 == 0
+    inside = (c0 >= lo) & (c0 <= hi)
+    s = np.where(flat, np.where(inside, -np.inf, np.nan), np.minimum(a, b))
+    e = np.where(flat, np.where(inside, np.inf, np.nan), np.maximum(a, b))
+    return s, e
+
+
+def near_intervals(p1x, p1y, p2x, p2y, r1x, r1y, r2x, r2y, r: float):
+    """Parameter interval [t0, t1] of each piece P1->P2 lying within distance r of segment R1-R2.
+
+    The set is convex, the union of the discs around the segment ends and the
+    slab beside the segment, so its ends are the least start and the greatest
+    end of those parts, clipped to [0, 1]. Empty sets give NaN.
+    """
+    dx, dy = p2x - p1x, p2y - p1y
+    a = dx * dx + dy * dy
+    a_safe = np.where(a > 0, a, 1.0)
+    a0, a1 = _circle_interval(p1x - r1x, p1y - r1y, dx, dy, a_safe, r)
+    b0, b1 = _circle_interval(p1x - r2x, p1y - r2y, dx, dy, a_safe, r)
+    sx, sy = r2x - r1x, r2y - r1y
+    l2 = sx * sx + sy * sy
+    seg = l2 > 0
+    l2s = np.where(seg, l2, 1.0)
+    ls = np.sqrt(l2s)
+    wax, way = p1x - r1x, p1y - r1y
+    u0, u1 = _linear_interval((wax * sx + way * sy) / l2s, (dx * sx + dy * sy) / l2s, 0.0, 1.0)
+    v0, v1 = _linear_interval((sx * way - sy * wax) / ls, (sx * dy - sy * dx) / ls, -r, r)
+    ss, se = np.fmax(u0, v0), np.fmin(u1, v1)
+    slab = seg & ~np.isnan(u0) & ~np.isnan(v0) & (ss <= se)
+    ss, se = np.where(slab, ss, np.nan), np.where(slab, se, np.nan)
+    start = np.fmin(np.fmin(a0, b0), ss)
+    end = np.fmax(np.fmax(a1, b1), se)
+    empty = np.isnan(start) | np.isnan(end) | (a <= 0)
+    t0 = np.where(empty, np.nan, np.maximum(start, 0.0))
+    t1 = np.where(empty, np.nan, np.minimum(end, 1.0))
+    return t0, t1
+
+
+def with_near_intervals(df: DataFrame, r: float, keep: list[str]) -> DataFrame:
+    """Add t0, t1 (NULL when empty) from columns px1..py2 and rx1..ry2, passing ``keep`` through."""
+    coords = ["px1", "py1", "px2", "py2", "rx1", "ry1", "rx2", "ry2"]
+    src = df.select(*keep, *[F.col(c).alias(f"__{c}") for c in coords])
+    out_schema = T.StructType(
+        [src.schema[c] for c in keep] + [T.StructField("t0", T.DoubleType()), T.StructField("t1", T.DoubleType())]
+    )
+    names = [f.name for f in out_schema.fields]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            v = [b.column(f"__{c}").to_numpy(zero_copy_only=False) for c in coords]
+            t0, t1 = near_intervals(*v, r)
+            bad = np.isnan(t0)
+            cols = [b.column(c) for c in keep] + [pa.array(t0, mask=bad), pa.array(t1, mask=bad)]
+            yield pa.RecordBatch.from_arrays(cols, names=names)
+
+    return src.mapInArrow(run, out_schema)

@@ -4,7 +4,9 @@ The boundary of every parcel and every road line is cut into short pieces.
 The grid join pairs parcel pieces with road pieces whose boxes come within the
 buffer distance. For each pair, the part of the parcel piece within that true
 distance of the road piece is one interval of the piece's parameter (distance
-to a segment is convex along a line), computed with plain column arithmetic.
+to a segment is convex along a line), computed by a vectorized NumPy kernel
+over Arrow batches (``kernels.near_intervals``): as column expressions the
+arithmetic outgrows Spark's 64 KB generated-method limit and runs interpreted.
 Intervals are merged per parcel piece and road feature and their lengths
 summed, which measures the boundary inside the round-ended corridor exactly,
 with no buffer polygon built.
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Params
 from ..functions import geometry as G
+from ..operators import kernels
 from ..operators.grid import grid_pairs
 
 ROAD_CLASSES = (((1, 2), "highway"), ((3, 4), "arterial"), ((5,), "collector"), ((6,), "local"), ((8,), "laneway"))
@@ -69,57 +72,6 @@ def boundary_pieces(df: DataFrame, dims: tuple[int, ...], max_len: float, pad: f
     )
 
 
-def _linear(c0: Column, c1: Column, lo: float | Column, hi: float | Column):
-    """Interval of t with lo <= c0 + c1 t <= hi, as (start, end); NULLs when empty."""
-    lo, hi = (x if isinstance(x, Column) else F.lit(x) for x in (lo, hi))
-    a = (lo - c0) / c1
-    b = (hi - c0) / c1
-    inside = (c0 >= lo) & (c0 <= hi)
-    s = F.when(c1 == 0, F.when(inside, F.lit(-1e300))).otherwise(F.least(a, b))
-    e = F.when(c1 == 0, F.when(inside, F.lit(1e300))).otherwise(F.greatest(a, b))
-    return s, e
-
-
-def _circle(wx: Column, wy: Column, dx: Column, dy: Column, r: float):
-    """Interval of t with |W + t D| <= r, as (start, end); NULLs when empty."""
-    a = dx * dx + dy * dy
-    b = 2 * (wx * dx + wy * dy)
-    c = wx * wx + wy * wy - r * r
-    disc = b * b - 4 * a * c
-    sq = F.sqrt(F.greatest(disc, F.lit(0.0)))
-    ok = disc >= 0
-    return F.when(ok, (-b - sq) / (2 * a)), F.when(ok, (-b + sq) / (2 * a))
-
-
-def near_interval(r: float) -> tuple[Column, Column]:
-    """Parameter interval [t0, t1] of piece (px1,py1)-(px2,py2) within distance r of segment (rx1,ry1)-(rx2,ry2).
-
-    The set is the union of the discs around both segment ends and the slab
-    alongside the segment; being convex, it is one interval, so its ends are
-    the least start and the greatest end (``least``/``greatest`` skip NULLs).
-    """
-    dx, dy = F.col("px2") - F.col("px1"), F.col("py2") - F.col("py1")
-    wax, way = F.col("px1") - F.col("rx1"), F.col("py1") - F.col("ry1")
-    wbx, wby = F.col("px1") - F.col("rx2"), F.col("py1") - F.col("ry2")
-    sx, sy = F.col("rx2") - F.col("rx1"), F.col("ry2") - F.col("ry1")
-    l2 = sx * sx + sy * sy
-    ls = F.sqrt(l2)
-    a0, a1 = _circle(wax, way, dx, dy, r)
-    b0, b1 = _circle(wbx, wby, dx, dy, r)
-    s0, s1 = (wax * sx + way * sy) / l2, (dx * sx + dy * sy) / l2
-    h0, h1 = (sx * way - sy * wax) / ls, (sx * dy - sy * dx) / ls
-    u0, u1 = _linear(s0, s1, 0.0, 1.0)
-    v0, v1 = _linear(h0, h1, -r, r)
-    slab_s = F.when(l2 > 0, F.greatest(u0, v0))
-    slab_e = F.when(l2 > 0, F.least(u1, v1))
-    slab_ok = slab_s.isNotNull() & slab_e.isNotNull() & u0.isNotNull() & v0.isNotNull() & (slab_s <= slab_e)
-    start = F.least(a0, b0, F.when(slab_ok, slab_s))
-    end = F.greatest(a1, b1, F.when(slab_ok, slab_e))
-    # clip to the piece; an empty set (all parts NULL) must stay NULL, not become [0, 1]
-    found = start.isNotNull() & end.isNotNull()
-    return F.when(found, F.greatest(start, F.lit(0.0))), F.when(found, F.least(end, F.lit(1.0)))
-
-
 def road_intersections(features: DataFrame, roads: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Per (parcel, road feature): boundary length within the buffer of the road line.
 
@@ -144,11 +96,10 @@ def road_intersections(features: DataFrame, roads: DataFrame, params: Params = D
         F.col("pbbox").alias("rbbox"),
     )
     cand = grid_pairs(pp, rp, "pbbox", "rbbox", pad=r, base=params.grid_base_m)
-    t0, t1 = near_interval(r)
-    iv = cand.select(
-        "parcel_id", "zone_code", "perimeter_m", "road_ufi", "road_name", "class_code",
-        "edge_idx", "piece_idx", "plen", t0.alias("t0"), t1.alias("t1"),
-    ).filter(F.col("t0").isNotNull() & F.col("t1").isNotNull() & (F.col("t0") < F.col("t1")))
+    keep = ["parcel_id", "zone_code", "perimeter_m", "road_ufi", "road_name", "class_code", "edge_idx", "piece_idx", "plen"]
+    iv = kernels.with_near_intervals(cand, r, keep).filter(
+        F.col("t0").isNotNull() & F.col("t1").isNotNull() & (F.col("t0") < F.col("t1"))
+    )
     merged = iv.groupBy("parcel_id", "zone_code", "perimeter_m", "road_ufi", "road_name", "class_code").agg(
         _union_length(
             F.collect_list(F.struct("edge_idx", "piece_idx", "t0", "t1", "plen"))
