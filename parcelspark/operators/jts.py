@@ -133,10 +133,13 @@ def union_all(collection_wkt):
     return _f("ps_union_all", collection_wkt)
 
 
-def simplify(wkt, tolerance: float, preserve_topology: bool):
+def simplify(wkt, tolerance, preserve_topology: bool):
+    """``tolerance`` may be a number or a double Column."""
+    from pyspark.sql import Column
     from pyspark.sql import functions as F
 
-    return _f("ps_simplify", wkt, F.lit(float(tolerance)).cast("double"), F.lit(bool(preserve_topology)))
+    tol = tolerance.cast("double") if isinstance(tolerance, Column) else F.lit(float(tolerance)).cast("double")
+    return _f("ps_simplify", wkt, tol, F.lit(bool(preserve_topology)))
 
 
 def polygon_count(wkt):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import geometry as G
 from ..functions.predicates import point_strictly_inside
+from ..session import cut_lineage
 
 _BIG = 1e300
 
@@ -53,7 +54,9 @@ def index_cells(features: DataFrame, size: float = 100.0) -> DataFrame:
     touches = F.exists(F.col("__edges"), lambda e: _edge_meets_box(e, bx0, by0, bx1, by1, strict=False))
     enters = F.exists(F.col("__edges"), lambda e: _edge_meets_box(e, bx0, by0, bx1, by1, strict=True))
     centre_in = point_strictly_inside(F.col("geom"), cx, cy, tol=0.0)
-    c = c.withColumn("__touch", touches).withColumn("__enter", enters).withColumn("__centre", centre_in)
+    c = c.select("parcel_id", "cell_x", "cell_y", touches.alias("__touch"), enters.alias("__enter"), centre_in.alias("__centre"))
+    # Written before filtering, so the filter does not repeat the edge tests it reads.
+    c = cut_lineage(c, "cell-tests")
     return c.filter(F.col("__touch") | F.col("__centre")).select(
         "parcel_id", "cell_x", "cell_y", (~F.col("__enter") & F.col("__centre")).alias("core")
     )
