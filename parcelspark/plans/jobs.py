@@ -577,6 +577,25 @@ def zone_extents(spark: SparkSession, layer_dir: str) -> DataFrame:
     )
 
 
+# Per stop mode, the line through its distinct stops in stop id order, as DuckDB SQL over raw pt_stops.
+STOP_LINES_SQL = r"""
+WITH pts AS (
+  SELECT DISTINCT mode, stop_id,
+         CAST(regexp_extract(geometry, '^\s*POINT\s*\(\s*(\S+)\s+(\S+)\s*\)\s*$', 1) AS DOUBLE) AS x,
+         CAST(regexp_extract(geometry, '^\s*POINT\s*\(\s*(\S+)\s+(\S+)\s*\)\s*$', 2) AS DOUBLE) AS y
+  FROM pt_stops
+  WHERE mode IS NOT NULL AND regexp_matches(geometry, '^\s*POINT\s*\(\s*\S+\s+\S+\s*\)\s*$')
+), steps AS (
+  SELECT mode, stop_id,
+         sqrt(power(x - lag(x) OVER w, 2) + power(y - lag(y) OVER w, 2)) AS step
+  FROM pts WINDOW w AS (PARTITION BY mode ORDER BY stop_id)
+)
+SELECT mode, count(*) AS num_points, min(stop_id) AS first_stop_id, max(stop_id) AS last_stop_id,
+       coalesce(sum(step), 0.0) AS length_deg
+FROM steps GROUP BY mode
+"""
+
+
 def points_to_line(spark: SparkSession, layer_dir: str) -> DataFrame:
     """Per stop mode, the line through its stops in stop id order: size, ends and length in degrees.
 

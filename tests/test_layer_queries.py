@@ -38,3 +38,16 @@ def test_distinct_plan_estimate_within_tolerance(spark, data_dir):
     for lgac, rows, exact in _duck(d, jobs.PLANS_PER_LGA_SQL):
         assert got[lgac].parcel_rows == rows
         assert abs(got[lgac].approx_distinct_plans - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_points_to_line_matches_sql(spark, data_dir, sf):
+    d = os.path.join(data_dir, sf)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW pt_stops AS SELECT * FROM read_parquet('{os.path.join(d, 'pt_stops.parquet')}')")
+    want = {r[0]: r[1:] for r in con.execute(jobs.STOP_LINES_SQL).fetchall()}
+    got = {r.mode: (r.num_points, r.first_stop_id, r.last_stop_id, r.length_deg) for r in jobs.points_to_line(spark, d).collect()}
+    assert set(got) == set(want)
+    for m, (n, a, b, length) in got.items():
+        assert (n, a, b) == tuple(want[m][:3])
+        assert length == pytest.approx(want[m][3], rel=1e-12, abs=1e-12)
