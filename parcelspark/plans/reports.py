@@ -172,7 +172,8 @@ def score_distribution(scores: DataFrame, bins: int = 30) -> DataFrame:
     if hi == lo:
         b = F.lit(1)
     else:
-        b = F.least(F.floor((s - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins))
+        # bins * (s - lo) and (hi - lo) are exact integers, so a score on a bin edge lands in that bin
+        b = F.least(F.floor(F.lit(bins) * (s - F.lit(lo)) / F.lit(hi - lo)) + 1, F.lit(bins))
     counts = scores.groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("parcel_count"))
     all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return all_bins.join(counts, "bin", "left").select(

@@ -51,3 +51,15 @@ def test_points_to_line_matches_sql(spark, data_dir, sf):
     for m, (n, a, b, length) in got.items():
         assert (n, a, b) == tuple(want[m][:3])
         assert length == pytest.approx(want[m][3], rel=1e-12, abs=1e-12)
+
+
+def test_score_histogram_edges(spark):
+    from parcelspark.plans.reports import score_distribution
+
+    # scores 0..30 with hi - lo = 30: each integer score sits exactly on a bin's lower edge
+    scores = spark.createDataFrame([(i,) for i in range(31)] + [(30,)], "suitability_score int")
+    out = {r.bin: r for r in score_distribution(scores, bins=30).collect()}
+    assert len(out) == 30
+    assert all(out[b].parcel_count == 1 for b in range(1, 30)) and out[30].parcel_count == 3
+    assert out[1].bin_start == 0.0 and out[30].bin_end == 30.0
+    assert out[1].median_score == 15.5 and out[1].mean_score == pytest.approx(495 / 32)
