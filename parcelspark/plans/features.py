@@ -16,6 +16,7 @@ from ..functions import geometry as G
 from ..functions.predicates import point_strictly_inside
 from ..operators import kernels
 from ..operators.grid import grid_pairs
+from ..session import cut_lineage
 
 # Parcel attributes carried from the kept row into the feature table.
 PARCEL_ATTRS = ("parcel_pfi", "parcel_spi", "pc_planno", "pc_lotno", "pc_lgac", "pc_crstate", "ufi")
@@ -46,6 +47,8 @@ def assign_zones(parcels: DataFrame, zones: DataFrame, params: Params = DEFAULT)
             F.col("centroid.y").alias("ymax"),
         ),
     )
+    # the centroids feed the grid join (three scans) and the final join: compute them once
+    p = cut_lineage(p, "parcel-centroids")
     z = (
         zones.filter(G.is_nonempty(F.col("geom")))
         .select(
