@@ -167,6 +167,7 @@ def contact(
             cost = A.n_seg * B.n_seg + A.n_pts * B.n_seg + B.n_pts * A.n_seg
             for rows in _chunks(cost):
                 _edge_pairs(A, B, origin, rows, eps, inter, interior_hit, slen)
+                covered = []
                 for P, Q in ((A, B), (B, A)):
                     cr, md = _points_vs_segments(P, Q, origin, rows, eps)
                     prow = P.pt_row
@@ -175,8 +176,15 @@ def contact(
                     hit = np.bincount(prow[inside], minlength=n) > 0
                     inter |= hit
                     interior_hit |= hit
+                    # every vertex of P on Q's boundary (rows without vertices do not count)
+                    off = np.bincount(prow[sel & ~(md <= eps)], minlength=n)
+                    covered.append((off == 0) & (P.n_pts > 0))
                     if want_interior:
                         _midpoints_inside(P, Q, origin, rows, eps, interior_hit)
+                # identical outlines: each shape's vertices all lie on the other's boundary, so the
+                # interiors coincide although no single vertex or midpoint is strictly inside
+                same = covered[0] & covered[1] & np.isin(np.arange(n), rows)
+                interior_hit |= same
             cols = [batch.column(c) for c in ids] + [
                 pa.array(inter),
                 pa.array(interior_hit),

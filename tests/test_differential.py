@@ -117,5 +117,4 @@ def test_overlay_join_matches_jts(spark, layers):
     want = {(r.p_id, r.o_id): r.t for r in brute}
     got = {(r.parcel_id, r.overlay_ufi): r.touches_only for r in jobs.overlay_spatial_join(spark, layers).collect()}
     assert set(got) == set(want)
-    # JTS answers touches exactly; near-coincident edges can flip it, so allow a few
-    assert sum(1 for k in got if want[k] is not None and got[k] != want[k]) <= max(2, len(got) // 200)
+    assert all(got[k] == want[k] for k in got if want[k] is not None)

@@ -204,3 +204,18 @@ def test_route_distances_with_stub_router(spark):
         raise RuntimeError("service down")
 
     assert all(r.walking_m is None for r in route_distances(feats, stops, broken).collect())
+
+
+def test_touches_only_cases(spark):
+    from parcelspark.plans.overlays import overlay_spatial_join
+
+    f = _features(spark, [("a", box(0, 0, 10, 10))])
+    ovs = parse_layer(spark.createDataFrame([
+        (1, "HO1", box(0, 0, 10, 10)),  # identical outline: interiors overlap
+        (2, "HO2", box(10, 0, 20, 10)),  # shares an edge only
+        (3, "HO3", box(10, 10, 20, 20)),  # shares a corner only
+        (4, "HO4", box(5, 5, 15, 15)),  # overlaps
+        (5, "HO5", box(30, 30, 40, 40)),  # apart
+    ], "overlay_ufi bigint, zone_code string, geometry string"), 3111)
+    got = {r.overlay_ufi: r.touches_only for r in overlay_spatial_join(f, ovs).collect()}
+    assert got == {1: False, 2: True, 3: True, 4: False}
