@@ -35,6 +35,10 @@ def read_layer(spark: SparkSession, layer_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(layer_dir, f"{name}.parquet"))
 
 
+# Smallest scan (as estimated by the planner) worth dealing out over the cores before parsing.
+SPREAD_MIN_BYTES = 1024 * 1024
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over the cluster's cores when it has fewer input splits.
 
@@ -43,7 +47,11 @@ def spread(df: DataFrame) -> DataFrame:
     that already has enough splits is left as it is, with no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # a layer under a megabyte of Parquet parses in well under a second on one core: no shuffle
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores) if size > SPREAD_MIN_BYTES else df
 
 
 def parse_layer(df: DataFrame, srid: int, wkt_col: str = "geometry") -> DataFrame:
