@@ -302,6 +302,55 @@ HULL_T = T.StructType(
 )
 
 
+def _convex_single_rings(xy: pa.ListArray, rs: pa.ListArray):
+    """Hull measures for rows whose single ring is a convex simple polygon (the ring is its own hull).
+
+    A ring is convex and simple when every turn has the same direction and the
+    turns add up to one full circle. Returns (mask, area, perimeter, corners)
+    arrays over the batch rows, or None when no row has exactly one ring.
+    """
+    n = len(xy)
+    ro = rs.offsets.to_numpy()
+    nrings = np.diff(ro)
+    if not (nrings == 1).any():
+        return None
+    xo = xy.offsets.to_numpy()
+    vals = xy.values.to_numpy(zero_copy_only=False)
+    single = np.nonzero((nrings == 1) & (np.diff(xo) >= 8))[0]  # at least 4 points with the closing one
+    counts = (np.diff(xo)[single] // 2 - 1).astype(np.int64)  # ring points without the closing point
+    starts = (xo[single] // 2).astype(np.int64)
+    row = np.repeat(np.arange(len(single)), counts)
+    k = np.arange(counts.sum()) - np.repeat(np.concatenate([[0], np.cumsum(counts)[:-1]]), counts)
+    pts = vals.reshape(-1, 2)
+    i0 = starts[row] + k
+    i1 = starts[row] + (k + 1) % counts[row]
+    i2 = starts[row] + (k + 2) % counts[row]
+    o = pts[starts[row]]
+    p0, p1, p2 = pts[i0] - o, pts[i1] - o, pts[i2] - o
+    e1, e2 = p1 - p0, p2 - p1
+    cross = e1[:, 0] * e2[:, 1] - e1[:, 1] * e2[:, 0]
+    dot = e1[:, 0] * e2[:, 0] + e1[:, 1] * e2[:, 1]
+    m = len(single)
+    pos = np.bincount(row, weights=cross > 0, minlength=m)
+    neg = np.bincount(row, weights=cross < 0, minlength=m)
+    turning = np.bincount(row, weights=np.arctan2(cross, dot), minlength=m)
+    corners = np.bincount(row, weights=cross != 0, minlength=m)
+    area2 = np.bincount(row, weights=p0[:, 0] * p1[:, 1] - p1[:, 0] * p0[:, 1], minlength=m)
+    perim = np.bincount(row, weights=np.hypot(e1[:, 0], e1[:, 1]), minlength=m)
+    # a repeated vertex (zero-length edge) would hide a corner from the count: such rows take the exact path
+    repeats = np.bincount(row, weights=(e1[:, 0] == 0) & (e1[:, 1] == 0), minlength=m)
+    conv = ((pos == 0) | (neg == 0)) & (np.abs(np.abs(turning) - 2 * np.pi) < 1e-6) & (corners >= 3) & (repeats == 0)
+    mask = np.zeros(n, dtype=bool)
+    area = np.zeros(n)
+    per = np.zeros(n)
+    nv = np.zeros(n, dtype=np.int32)
+    mask[single[conv]] = True
+    area[single] = np.abs(area2) / 2.0
+    per[single] = perim
+    nv[single] = corners.astype(np.int32)
+    return mask, area, per, nv
+
+
 def hull_measures(df: DataFrame, flat: str, keep: list[str] | None = None) -> DataFrame:
     """Add ``hull_area``, ``hull_perimeter`` and ``hull_vertices`` per row.
 
@@ -311,7 +360,7 @@ def hull_measures(df: DataFrame, flat: str, keep: list[str] | None = None) -> Da
     ``flat``) pass through unchanged.
     """
     keep = [c for c in (keep if keep is not None else df.columns) if c != flat]
-    src = df.select(*keep, F.col(flat)["xy"].alias("__hull_xy"))
+    src = df.select(*keep, F.col(flat)["xy"].alias("__hull_xy"), F.col(flat)["rs"].alias("__hull_rs"))
     out_schema = T.StructType([src.schema[c] for c in keep] + list(HULL_T.fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -327,8 +376,15 @@ def hull_measures(df: DataFrame, flat: str, keep: list[str] | None = None) -> Da
             per = np.full(n, np.nan)
             nv = np.zeros(n, dtype=np.int32)
             ok = np.zeros(n, dtype=bool)
+            convex = _convex_single_rings(xy, batch.column("__hull_rs"))
+            if convex is not None:
+                ok_c, a_c, p_c, v_c = convex
+                area[ok_c] = a_c[ok_c]
+                per[ok_c] = p_c[ok_c]
+                nv[ok_c] = v_c[ok_c]
+                ok |= ok_c
             for r in range(n):
-                if not valid[r] or xo[r + 1] == xo[r]:
+                if ok[r] or not valid[r] or xo[r + 1] == xo[r]:
                     continue
                 h = _hull(vals[xo[r] : xo[r + 1]].reshape(-1, 2))
                 ok[r] = True

@@ -131,3 +131,18 @@ def test_hull_of_collinear_points(spark):
     h = kernels.hull_measures(df.withColumn("f", kernels.flat_rings(F.col("g"))), "f", ["w"]).first()
     assert h.hull_area == pytest.approx(100) and h.hull_perimeter == pytest.approx(40) and h.hull_vertices == 4
     assert math.isfinite(h.hull_area)
+
+
+def test_hull_fast_path_agrees_with_exact_path(spark):
+    from parcelspark.operators import kernels
+
+    rows = [
+        ("POLYGON ((0 0, 10 0, 10 0, 10 10, 0 10, 0 0))",),  # repeated vertex
+        ("POLYGON ((0 0, 5 0, 10 0, 10 10, 0 10, 0 0))",),  # collinear vertex
+        ("POLYGON ((0 0, 10 0, 10 10, 5 3, 0 10, 0 0))",),  # concave
+        ("POLYGON ((0 0, 4 8, 8 0, 0 5, 8 5, 0 0))",),  # self-crossing star
+        ("POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0), (2 2, 2 4, 4 4, 4 2, 2 2))",),  # with a hole
+    ]
+    df = G.with_geometry(spark.createDataFrame(rows, "w string"), "w", "g")
+    h = kernels.hull_measures(df.withColumn("f", kernels.flat_rings(F.col("g"))), "f", ["w"]).collect()
+    assert [(round(r.hull_area, 9), r.hull_vertices) for r in h] == [(100, 4), (100, 4), (100, 4), (52, 5), (100, 4)]
