@@ -3,11 +3,13 @@
 For every point and every site label, the nearest site's great-circle distance
 is found without any cross join and without a fixed search radius:
 
-round k uses radius R_k = start * growth**k and a lon/lat grid of cell size
-R_k (in degrees of latitude). Each site is copied into the cells that can hold
-a point within R_k of it (a conservative lon/lat window); each pending point
-looks only in its own cell. A (point, label) minimum found within R_k is exact,
-because every site closer than R_k was a candidate. Points with a label still
+each label starts at about its own site spacing, and in round k its radius is
+R = start_label * growth**k. The round's lon/lat grid has the smallest active
+radius as cell size (in degrees of latitude). Each site is copied into the
+cells that can hold a point within its label's radius (a conservative lon/lat
+window); each pending point looks only in its own cell. A (point, label)
+minimum found within the label's radius is exact, because every site of that
+label closer than it was a candidate. Points with a label still
 unresolved move on to the next, wider round, which searches only the labels
 some point still lacks; the last round's window spans the globe, so every
 label resolves. Work per round is the number of (point, nearby site) pairs,
@@ -32,17 +34,17 @@ log = logging.getLogger(__name__)
 _DEG_M = EARTH_RADIUS_M * math.pi / 180.0  # metres per degree of latitude on the sphere
 
 
-def _window(lat: Column, radius_m: float):
-    """Half-widths (dlon, dlat) in degrees of a box holding every point within radius_m."""
-    dlat = radius_m / _DEG_M * 1.000001 + 1e-9
-    band = F.least(F.abs(lat) + F.lit(dlat), F.lit(90.0))
+def _window(lat: Column, radius_m: Column):
+    """Half-widths (dlon, dlat) in degrees of a box holding every point within ``radius_m`` of (., lat)."""
+    dlat = radius_m / F.lit(_DEG_M) * 1.000001 + 1e-9
+    band = F.least(F.abs(lat) + dlat, F.lit(90.0))
     cmin = F.cos(F.radians(band))
-    s = math.sin(min(radius_m / (2 * EARTH_RADIUS_M), math.pi / 2))
-    ratio = F.lit(s) / cmin
+    s = F.sin(F.least(radius_m / F.lit(2 * EARTH_RADIUS_M), F.lit(math.pi / 2)))
+    ratio = s / cmin
     dlon = F.when((cmin <= 0) | (ratio >= 1), F.lit(360.0)).otherwise(
-        F.degrees(2 * F.asin(ratio)) * 1.000001 + 1e-9
+        F.degrees(2 * F.asin(F.least(ratio, F.lit(1.0)))) * 1.000001 + 1e-9
     )
-    return dlon, F.lit(min(dlat, 180.0))
+    return dlon, F.least(dlat, F.lit(180.0))
 
 
 def nearest_by_label(
@@ -66,12 +68,12 @@ def nearest_by_label(
     null_key = "\u0000null"
     sites = sites.select("label", "name", "lon", "lat").filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     sites = sites.withColumn("lkey", F.coalesce(F.col("label"), F.lit(null_key)))
-    st = sites.agg(
+    # per label: site count and extent (one row per distinct label of a categorical column)
+    per = sites.groupBy("lkey").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("lon").alias("x0"), F.max("lon").alias("x1"), F.min("lat").alias("y0"), F.max("lat").alias("y1"),
-    ).first()
-    # the distinct labels of a categorical column: a short list
-    all_labels = [r[0] for r in sites.select("lkey").distinct().collect()]
+    ).collect()
+    all_labels = [r["lkey"] for r in per]
     n_labels = len(all_labels)
     empty = spark.createDataFrame([], f"{point_id} string, label string, dist_m double, name string").select(
         F.col(point_id).cast(points.schema[point_id].dataType).alias(point_id), "label", "dist_m", "name"
@@ -79,9 +81,14 @@ def nearest_by_label(
     if not n_labels:
         return empty
     if start_m is None:
-        # about one site per start-radius square over the sites' extent
-        span_m = max(st["x1"] - st["x0"], st["y1"] - st["y0"]) * _DEG_M
-        start_m = min(max(span_m / math.sqrt(st["n"]), 250.0), 50_000.0)
+        # each label starts at about its own site spacing: one site per radius-sized square of its extent
+        span = {r["lkey"]: max(r["x1"] - r["x0"], r["y1"] - r["y0"]) * _DEG_M for r in per}
+        x0, x1 = min(r["x0"] for r in per), max(r["x1"] for r in per)
+        y0, y1 = min(r["y0"] for r in per), max(r["y1"] for r in per)
+        whole = max(x1 - x0, y1 - y0) * _DEG_M
+        start = {r["lkey"]: min(max(max(span[r["lkey"]], whole) / math.sqrt(r["n"]), 250.0), 50_000.0) for r in per}
+    else:
+        start = {lab: float(start_m) for lab in all_labels}
     points = points.select(point_id, "lon", "lat").filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     n_points = points.count()
     pending = points
@@ -89,17 +96,24 @@ def nearest_by_label(
     active = all_labels
     k = 0
     while True:
-        R = start_m * growth**k
-        cell = R / _DEG_M
-        last = R / _DEG_M >= 180.0
-        dlon, dlat = _window(F.col("lat"), R)
+        radius_of = {lab: start[lab] * growth**k for lab in active}
+        R_min = min(radius_of.values())
+        cell = R_min / _DEG_M
+        last = all(r / _DEG_M >= 180.0 for r in radius_of.values())
+        if last:
+            cell = 360.0
+        r_col = F.coalesce(*[F.when(F.col("lkey") == lab, F.lit(r)) for lab, r in radius_of.items()])
+        if last:
+            r_col = F.lit(1e9)
+        dlon, dlat = _window(F.col("lat"), F.col("R"))
         sx = F.sequence(F.floor((F.col("lon") - dlon) / cell), F.floor((F.col("lon") + dlon) / cell))
         sy = F.sequence(F.floor((F.col("lat") - dlat) / cell), F.floor((F.col("lat") + dlat) / cell))
         cells = F.flatten(F.transform(sx, lambda i: F.transform(sy, lambda j: F.struct(i.alias("cx"), j.alias("cy")))))
-        s_cells = sites.filter(F.col("lkey").isin(*active)).select(
+        s_cells = sites.filter(F.col("lkey").isin(*active)).withColumn("R", r_col).select(
             "label",
             "lkey",
             "name",
+            "R",
             F.col("lon").alias("s_lon"),
             F.col("lat").alias("s_lat"),
             F.inline(cells),
@@ -110,19 +124,21 @@ def nearest_by_label(
             "label",
             "lkey",
             "name",
+            "R",
             F.round(haversine_m(F.col("lon"), F.col("lat"), F.col("s_lon"), F.col("s_lat"), radius), 2).alias("d"),
         )
-        best = cand.groupBy(point_id, "lkey").agg(F.min(F.struct("d", "name", "label")).alias("b"))
+        best = cand.groupBy(point_id, "lkey").agg(F.min(F.struct("d", "name", "label", "R")).alias("b"))
         best = best.select(
-            point_id, "lkey", F.col("b.label").alias("label"), F.col("b.d").alias("dist_m"), F.col("b.name").alias("name")
+            point_id, "lkey", F.col("b.label").alias("label"), F.col("b.d").alias("dist_m"), F.col("b.name").alias("name"),
+            F.col("b.R").alias("R"),
         )
-        # a minimum within R is exact: every site closer than R was a candidate
-        new = best if last else best.filter(F.col("dist_m") <= R)
+        # a minimum within the label's radius is exact: every site of that label closer than it was a candidate
+        new = (best if last else best.filter(F.col("dist_m") <= F.col("R"))).drop("R")
         if resolved is not None:
             new = new.join(resolved.select(point_id, "lkey"), [point_id, "lkey"], "left_anti")
             new = resolved.unionByName(new)
         resolved = cut_lineage(new, "nearest")
-        log.info("nearest search round %d (radius %.0f m, %d labels) done", k, R, len(active))
+        log.info("nearest search round %d (radii %.0f-%.0f m, %d labels) done", k, R_min, max(radius_of.values()), len(active))
         if last:
             break
         done = resolved.groupBy(point_id).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") == n_labels)
@@ -145,7 +161,7 @@ def distance_join(points: DataFrame, sites: DataFrame, max_m: float, radius: flo
     equi-join on the cell finds every pair within the window.
     """
     cell = max_m / _DEG_M
-    dlon, dlat = _window(F.col("s_lat"), max_m)
+    dlon, dlat = _window(F.col("s_lat"), F.lit(float(max_m)))
     sx = F.sequence(F.floor((F.col("s_lon") - dlon) / cell), F.floor((F.col("s_lon") + dlon) / cell))
     sy = F.sequence(F.floor((F.col("s_lat") - dlat) / cell), F.floor((F.col("s_lat") + dlat) / cell))
     cells = F.flatten(F.transform(sx, lambda i: F.transform(sy, lambda j: F.struct(i.alias("cx"), j.alias("cy")))))
