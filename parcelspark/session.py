@@ -52,7 +52,39 @@ def write_stage(df: DataFrame, path: str) -> DataFrame:
 
 
 def cut_lineage(df: DataFrame, label: str = "cut") -> DataFrame:
-    """Persist an intermediate result to the shared folder and continue from it."""
-    spark = df.sparkSession
-    path = os.path.join(shared_dir(spark), "tmp", f"{label}-{uuid.uuid4().hex}")
-    return write_stage(df, path)
+    """Persist an intermediate result to the shared folder and continue from it.
+
+    The copy is removed when the application ends.
+    """
+    return Scratch(df.sparkSession, label).save(df)
+
+
+class Scratch:
+    """A folder of its own inside the shared folder, for tables that only this run needs.
+
+    ``drop`` removes a table that no result depends on any more; whatever is left goes when the JVM ends.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = os.path.join(shared_dir(spark), "tmp", f"{label}-{uuid.uuid4().hex}")
+        self._saved: list[tuple[DataFrame, str]] = []
+        path = self._path(self._folder)
+        self._files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._files.deleteOnExit(path)
+
+    def _path(self, name: str):
+        return self._spark._jvm.org.apache.hadoop.fs.Path(name)
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Write a table and continue from what was written."""
+        path = f"{self._folder}/{len(self._saved)}"
+        df.write.parquet(path)
+        saved = self._spark.read.schema(df.schema).parquet(path)
+        self._saved.append((saved, path))
+        return saved
+
+    def drop(self, saved: DataFrame) -> None:
+        """Remove a table that ``save`` wrote."""
+        path = next(path for table, path in self._saved if table is saved)
+        self._files.delete(self._path(path), True)
