@@ -108,11 +108,22 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-def hashes(data: np.ndarray, runs: Spans) -> np.ndarray:
-    """A 64-bit hash of the bytes of each run, the same wherever the run stands."""
+def _hash_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     up, down = _powers(max(21, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=total[1:])
+    return total, down
+
+
+def grams(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every ``size`` consecutive bytes."""
+    total, down = _hash_sums(data)
+    return mix((total[size:] - total[:-size]) * down[: len(total) - size])
+
+
+def hashes(data: np.ndarray, runs: Spans) -> np.ndarray:
+    """A 64-bit hash of the bytes of each run, the same wherever the run stands."""
+    total, down = _hash_sums(data)
     return mix((total[runs.ends] - total[runs.starts]) * down[runs.starts])
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat_tree, decontamination, host_rules, line_dedup, ngram_join, piece_codec, quality_classifier, sharding, toxicity
+from . import chat_tree, decontamination, host_rules, line_dedup, ngram_join, piece_codec, quality_classifier, sharding, suffix_dedup, toxicity
 from .labelled import fold, training_texts
 
 #: Labelled documents that a classifier is fitted on, at most.
@@ -108,3 +108,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the passages of three or more lines that occurred earlier."""
     return line_dedup.drop_repeated_passages(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 100 bytes that occurred earlier."""
+    found = suffix_dedup.drop_repeated_strings(read(spark, data_dir, "documents").select("doc_id", "text"), "d")
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "d.n_removed",
+        "d.n_spans",
+        F.sha2("d.kept", 256).alias("kept_sha256"),
+    )
