@@ -37,6 +37,15 @@ def shared_dir(spark: SparkSession) -> str:
     return base
 
 
+def bound_batches(spark: SparkSession, size: str = "16m") -> None:
+    """Limit the bytes that Spark hands to a Python worker at once, unless the session has a limit of its own.
+
+    The default counts rows, and ten thousand long texts do not fit beside an executor's other memory.
+    """
+    if spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def stage_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "stages", name)
 
