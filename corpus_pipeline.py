@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelspark.llm import decontamination, jobs, line_dedup, ngram_join, piece_codec, quality_classifier
-from parcelspark.session import Scratch
+from parcelspark.session import Scratch, bound_batches
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,6 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document; ``token_ids`` replaces the text, which decoding gives back."""
+    bound_batches(spark)
     ids = piece_codec.encode_column(docs["text"], jobs.piece_model()).alias("token_ids")
     return docs.select("doc_id", "lang", "source", ids)
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import bound_batches
 from . import chat_tree, decontamination, host_rules, line_dedup, ngram_join, piece_codec, quality_classifier, sharding, suffix_dedup, toxicity
 from .labelled import fold, training_texts
 
@@ -17,6 +18,8 @@ ACCEPT = 0.7
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of the folder; texts will reach Python workers in batches of bounded size."""
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 

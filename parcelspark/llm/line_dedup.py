@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import bound_batches
+
 WIDTH = 3
 
 
@@ -69,6 +71,7 @@ def drop_repeated_passages(documents: DataFrame, width: int = WIDTH) -> DataFram
     the other stays. All other columns are
     kept, but for an earlier ``lines_removed``.
     """
+    bound_batches(documents.sparkSession)
     windows = line_windows(documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text"), width)
     place = F.struct("doc_id", "line")
     first = windows.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")

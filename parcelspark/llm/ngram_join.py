@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.components import connected_components
-from ..session import Scratch
+from ..session import Scratch, bound_batches
 from .blocks import LOWER, NOT_SPACE, blocks, hashes, mix, shingles, spans
 
 WORDS = 5
@@ -208,6 +208,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     as one document whose texts all count: each row is returned, all with one component. Rows without an id are
     returned on their own. Other columns are ignored.
     """
+    bound_batches(documents.sparkSession)
     scratch = Scratch(documents.sparkSession, "near-duplicates")
     documents = documents.select(F.col("doc_id").cast("bigint"), "text")
     measured = scratch.save(documents.mapInArrow(_measure, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, shingle bigint, found bigint"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import Scratch
+from ..session import Scratch, bound_batches
 from .blocks import Spans, blocks, grams, hashes
 
 LENGTH = 100
@@ -227,6 +227,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     ``documents`` needs a unique bigint ``doc_id`` and a ``text``; rows without either, and texts shorter than
     ``LENGTH`` bytes, have none. Documents without repeats have no row.
     """
+    bound_batches(documents.sparkSession)
     scratch = Scratch(documents.sparkSession, "suffix-dedup")
     texts = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
     # Of equal texts only the first is searched; the others go as a whole.
