@@ -37,7 +37,7 @@ def shared_dir(spark: SparkSession) -> str:
     return base
 
 
-def bound_batches(spark: SparkSession, size: str = "16m") -> None:
+def bound_batches(spark: SparkSession, size: str = "8m") -> None:
     """Limit the bytes that Spark hands to a Python worker at once, unless the session has a limit of its own.
 
     The default counts rows, and ten thousand long texts do not fit beside an executor's other memory.
