@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
-BLOCK_ROWS = 1 << 18
+BLOCK_BYTES = 1 << 19
+BLOCK_ROWS = 1 << 16
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -109,7 +109,7 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def _hash_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    up, down = _powers(max(21, int(len(data)).bit_length()))
+    up, down = _powers(max(20, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=total[1:])
     return total, down

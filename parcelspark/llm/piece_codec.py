@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words remembered at once, in each of two generations.
-REMEMBERED = 250_000
+REMEMBERED = 100_000
 
 
 class PieceCodec:
