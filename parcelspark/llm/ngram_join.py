@@ -16,7 +16,8 @@ Two refinements keep this exact while no key gathers unrelated documents:
   Both documents are then in this position, and both add single shingles as keys: the first of their sets in an
   order common to all, as many as ensures that overlapping sets share one.
 
-Documents that meet under a key are compared with the first of them on their full texts. Keys whose documents are
+Documents that meet under a key are compared with the first of them: first by the distance of short sketches, of
+about a bit per shingle, and if that allows a link, on their full texts. Keys whose documents are
 not in one component after that are compared again, document by document across components, so no link between
 different texts is lost. Equal sets are found by their hash and never compared.
 """
@@ -65,23 +66,41 @@ def _sums(value: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
+def sketches(value: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """The parity sketch of each set: one bit per shingle, rounded up to a power of two, flipped by hash."""
+    bits = 2 ** np.ceil(np.log2(np.maximum(np.diff(bounds), 64))).astype(np.int64)
+    first = np.concatenate([[0], np.cumsum(bits)])
+    text = np.repeat(np.arange(len(bits)), np.diff(bounds))
+    place = first[text] + (mix(value + np.uint64(3)) & (bits[text] - 1).astype(np.uint64)).astype(np.int64)
+    data = np.packbits(np.bincount(place, minlength=first[-1]).astype(np.uint8) & 1, bitorder="little").tobytes()
+    return [data[a:b] for a, b in zip(first[:-1] // 8, first[1:] // 8, strict=True)]
+
+
+def distance(a: bytes, b: bytes) -> int:
+    """The Hamming distance of two sketches, the longer folded to the length of the shorter."""
+    a, b = (np.frombuffer(x, np.uint64) for x in sorted((a, b), key=len))
+    while len(b) > len(a):
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, n_shingles, set_a, set_b, shingle, found): a row per document, then the shingles frequent here."""
+    """A row per document with the size, hashes and sketch of its set, then the shingles frequent in the batch."""
     for batch in batches:
         ids, every = batch["doc_id"], []
         for first, value, bounds in shingle_sets(batch["text"]):
             a, b = (_sums(value + np.uint64(k), bounds).view(np.int64) for k in (1, 2))
             n = len(bounds) - 1
             none = pa.nulls(n, pa.int64())
-            yield pa.record_batch([ids[first : first + n], pa.array(np.diff(bounds)), pa.array(a), pa.array(b), none, none], _MEASURED)
+            yield pa.record_batch([ids[first : first + n], pa.array(np.diff(bounds)), pa.array(a), pa.array(b), pa.array(sketches(value, bounds), pa.binary()), none, none], _MEASURED)
             every.append(value)
         value, found = np.unique(np.concatenate(every), return_counts=True) if every else (np.zeros(0, np.uint64), np.zeros(0, int))
         often = found > max(8, FREQUENT * batch.num_rows)
         none = pa.nulls(int(often.sum()), pa.int64())
-        yield pa.record_batch([none, none, none, none, pa.array(value[often].view(np.int64)), pa.array(found[often].astype(np.int64))], _MEASURED)
+        yield pa.record_batch([none, none, none, none, pa.nulls(len(none), pa.binary()), pa.array(value[often].view(np.int64)), pa.array(found[often].astype(np.int64))], _MEASURED)
 
 
-_MEASURED = ["doc_id", "n_shingles", "set_a", "set_b", "shingle", "found"]
+_MEASURED = ["doc_id", "n_shingles", "set_a", "set_b", "sketch", "shingle", "found"]
 
 
 def band(size: np.ndarray) -> np.ndarray:
@@ -144,7 +163,8 @@ def _emit(frequent: np.ndarray):
                         known.add(mark)
                 key, owner = sketch_keys(value, bounds, frequent)
                 keys.append(key[fresh[owner]]), owners.append(ids[first + owner[fresh[owner]]])
-            key, owner = np.concatenate(keys), np.concatenate(owners)
+            # 48 bits tell keys apart well enough and travel lighter.
+            key, owner = np.concatenate(keys) >> np.uint64(16), np.concatenate(owners)
             order = np.lexsort((owner, key))
             key, owner = key[order], owner[order]
             head = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
@@ -153,7 +173,7 @@ def _emit(frequent: np.ndarray):
             tied[head] = False
             keep = tied.copy()
             keep[head] = True
-            yield pa.record_batch([pa.array(key[keep].view(np.int64)), pa.array(hub[keep], mask=~tied[keep]), pa.array(owner[keep])], ["key", "hub", "doc_id"])
+            yield pa.record_batch([pa.array(key[keep].astype(np.int64)), pa.array(hub[keep], mask=~tied[keep]), pa.array(owner[keep])], ["key", "hub", "doc_id"])
 
     return emit
 
@@ -181,6 +201,14 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+@F.arrow_udf(T.BooleanType())
+def _near(arrays: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    """Whether two sketches are no further apart than linked sets of these sizes can be."""
+    for a, b, a_size, b_size in arrays:
+        reach = (a_size.to_numpy() + b_size.to_numpy()) // 7
+        yield pa.array([distance(x, y) <= r for x, y, r in zip(a.to_pylist(), b.to_pylist(), reach, strict=True)], pa.bool_())
+
+
 @F.arrow_udf(T.BooleanType())
 def _linked(arrays: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Whether the shingle sets of two texts overlap by three quarters or more."""
@@ -211,8 +239,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     bound_batches(documents.sparkSession)
     scratch = Scratch(documents.sparkSession, "near-duplicates")
     documents = documents.select(F.col("doc_id").cast("bigint"), "text")
-    measured = scratch.save(documents.mapInArrow(_measure, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, shingle bigint, found bigint"))
-    sets = measured.where("n_shingles is not null").select("doc_id", "n_shingles", "set_a", "set_b")
+    measured = scratch.save(documents.mapInArrow(_measure, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch binary, shingle bigint, found bigint"))
+    sets = measured.where("n_shingles is not null").select("doc_id", "n_shingles", "set_a", "set_b", "sketch")
     full = sets.where("n_shingles > 0 and doc_id is not null")
     least = FREQUENT * full.count()
     often = (
@@ -223,7 +251,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     # Copies: every document stands for the first one with an equal set.
     first = full.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("rep"))
-    stands = scratch.save(full.join(first, ["set_a", "set_b", "n_shingles"]).select("doc_id", "rep", "n_shingles"))
+    sketch = F.when(F.col("doc_id") == F.col("rep"), F.col("sketch")).alias("sketch")
+    stands = scratch.save(full.join(first, ["set_a", "set_b", "n_shingles"]).select("doc_id", "rep", "n_shingles", sketch))
 
     keys = documents.where("doc_id is not null and text is not null").mapInArrow(_emit(frequent), "key bigint, hub bigint, doc_id bigint")
     dealt = keys.repartition(F.xxhash64("key", "hub")).sortWithinPartitions("key", "hub", "doc_id")
@@ -239,7 +268,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs of ``a`` and ``b`` that link, by their texts."""
-        pairs = scratch.save(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        own = stands.where("sketch is not null").groupBy("doc_id", "n_shingles").agg(F.first("sketch").alias("sketch"))
+        for side in "ab":
+            pairs = pairs.join(own.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"{side}_size"), F.col("sketch").alias(f"{side}_sketch")), side)
+        pairs = scratch.save(pairs.where(_near("a_sketch", "b_sketch", "a_size", "b_size")).select("a", "b").distinct())
         wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
         texts = scratch.save(documents.join(wanted, "doc_id"))
         both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a").join(
