@@ -16,7 +16,7 @@ Two refinements keep this exact while no key gathers unrelated documents:
   Both documents are then in this position, and both add single shingles as keys: the first of their sets in an
   order common to all, as many as ensures that overlapping sets share one.
 
-Documents that meet under a key are compared with the first of them: first by the distance of short sketches, of
+Documents that meet under a key are compared with the one of them that shares most keys: first by the distance of short sketches, of
 about a bit per shingle, and if that allows a link, on their full texts. Keys whose documents are
 not in one component after that are compared again, document by document across components, so no link between
 different texts is lost. Equal sets are found by their hash and never compared.
@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,8 @@ FREQUENT = 0.005
 FREQUENT_KEPT = 200_000
 #: Parts of a sketch per shingle of its band's largest documents: enough for more filled parts than differences.
 PARTS = 0.32
+#: How many documents of a key are compared with all others of it before components are compared in full.
+HUBS = 2
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -258,13 +260,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     dealt = keys.repartition(F.xxhash64("key", "hub")).sortWithinPartitions("key", "hub", "doc_id")
     met = dealt.mapInArrow(_meet, "key bigint, hub bigint, doc_id bigint")
     of = stands.select("doc_id", "rep", "n_shingles").distinct()
-    met = (
-        met.join(of.select(F.col("doc_id").alias("hub"), F.col("rep").alias("a"), F.col("n_shingles").alias("a_size")), "hub")
-        .join(of.select("doc_id", F.col("rep").alias("b"), F.col("n_shingles").alias("b_size")), "doc_id")
-        .where("a <> b")
-    )
-    met = scratch.save(met.select("key", "a", "a_size", "b", "b_size").distinct())
-    in_reach = (4 * F.least("a_size", "b_size") >= 3 * F.greatest("a_size", "b_size"))
+    stood = met.select("key", F.col("hub").alias("doc_id")).union(met.select("key", "doc_id")).join(of, "doc_id")
+    members = scratch.save(stood.select("key", F.col("rep").alias("id"), F.col("n_shingles").alias("size")).distinct())
+
+    def in_reach(a: str, b: str) -> Column:
+        return 4 * F.least(a, b) >= 3 * F.greatest(a, b)
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs of ``a`` and ``b`` that link, by their texts."""
@@ -282,21 +282,28 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         scratch.drop(texts)
         return links
 
-    copies = stands.select(F.col("rep").alias("a"), F.col("doc_id").alias("b"))
-    links = verified(met.where(in_reach))
-    parts = scratch.save(connected_components(links, "a", "b"))
-
-    # Under keys that still join several components, compare across them.
-    members = met.select("key", F.col("a").alias("id"), F.col("a_size").alias("size")).union(met.select("key", "b", "b_size")).distinct()
-    placed = members.join(parts.select(F.col("node").alias("id"), "component"), "id", "left").select("key", "id", "size", F.coalesce("component", "id").alias("part"))
-    open_keys = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    rest = scratch.save(placed.join(open_keys, "key"))
-    a, b = (rest.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "size", "part")]) for side in "ab")
-    across = a.join(b, "key").where("a_id < b_id and a_part <> b_part and 4 * least(a_size, b_size) >= 3 * greatest(a_size, b_size)")
-    across = across.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct().join(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    links = links.union(verified(across))
-
-    component = connected_components(links.union(copies.where("a <> b")), "a", "b")
+    # The document that shares most of its keys is nearest to the others: an original rather than an edited copy.
+    weight = members.groupBy("id").agg(F.count(F.lit(1)).alias("order"))
+    still_open = members.join(weight, "id").withColumn("part", F.col("id"))
+    links, nearby = None, in_reach("size", "hub.size") & (F.col("part") != F.col("hub.part"))
+    for turn in range(HUBS):
+        # Then others take their turn, by a hash, under the keys that still join several components.
+        order = F.col("order") if turn == 0 else F.xxhash64("id", F.lit(turn))
+        hub = still_open.groupBy("key").agg(F.max(F.struct(order.alias("order"), "id", "size", "part")).alias("hub"))
+        found = verified(still_open.join(hub, "key").where(nearby).select(F.col("hub.id").alias("a"), F.col("id").alias("b")))
+        links = found if links is None else links.union(found)
+        parts = scratch.save(connected_components(links, "a", "b"))
+        placed = still_open.drop("part").join(parts, F.col("id") == F.col("node"), "left").select("key", "id", "size", "order", F.coalesce("component", "id").alias("part"))
+        open_keys = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
+        still_open = scratch.save(placed.join(open_keys, "key"))
+
+    # What is left is compared across components, document by document.
+    a, b = (still_open.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "size", "part")]) for side in "ab")
+    across = a.join(b, "key").where((F.col("a_id") < F.col("b_id")) & (F.col("a_part") != F.col("b_part")) & in_reach("a_size", "b_size"))
+    links = links.union(verified(across.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))))
+
+    copies = stands.where("rep <> doc_id").select(F.col("rep").alias("a"), F.col("doc_id").alias("b"))
+    component = connected_components(links.union(copies), "a", "b")
     return sets.join(component, sets["doc_id"] == component["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
