@@ -13,7 +13,7 @@ from .labelled import fold, training_texts
 
 #: Labelled documents that a classifier is fitted on, at most.
 QUALITY_ROWS = 20_000
-TOXICITY_ROWS = 10_000
+TOXICITY_ROWS = 6_000
 ACCEPT = 0.7
 
 

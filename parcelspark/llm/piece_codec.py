@@ -13,6 +13,7 @@ word with the spaces before it, and frequent words are remembered.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from functools import cached_property
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words remembered at once, in each of two generations.
-REMEMBERED = 100_000
+REMEMBERED = 200_000
 
 
 class PieceCodec:
@@ -53,8 +54,12 @@ class PieceCodec:
             raise ValueError("the vocabulary has pieces with characters that are no pieces themselves")
         return cls(pieces, byte_ids)
 
-    def __getstate__(self):
-        return {"pieces": self.pieces, "byte_ids": self.byte_ids}
+    def __reduce__(self):
+        return _restored, (self._mark, tuple(self.pieces.items()), tuple(self.byte_ids))
+
+    @cached_property
+    def _mark(self) -> str:
+        return hashlib.sha256(repr((self.pieces, self.byte_ids)).encode()).hexdigest()
 
     def merge(self, text: str) -> list[str]:
         """Plain merging: join the best-scored pair, the leftmost of equals, until none is left."""
@@ -91,24 +96,27 @@ class PieceCodec:
 
     def _hold(self, left: str, right: str) -> bool:
         """Whether two neighbouring tokens stay as they are when their text is merged again."""
-        known = self._together.get((left, right))
-        if known is None:
-            if len(self._together) > 1_000_000:
-                self._together.clear()
-            known = self._together[left, right] = self.merge(left + right) == [left, right]
+        if len(self._together) > 500_000:
+            self._together.clear()
+        known = self._together[left, right] = self.merge(left + right) == [left, right]
         return known
 
     def _encode_known(self, text: str) -> list[str]:
+        # Matches come by their ends, so the last one noted for a start is the longest.
         longest: list[str | None] = [None] * (len(text) + 1)
         for end, token in self._automaton.iter(text):
-            start = end + 1 - len(token)
-            if longest[start] is None or len(longest[start]) < len(token):
-                longest[start] = token
+            longest[end + 1 - len(token)] = token
         dead = 0
         out: list[str] = []
-        at, token, shorter, hold = 0, longest[0], self._shorter, self._hold
+        at, token, shorter, hold, together = 0, longest[0], self._shorter, self._hold, self._together
         while at < len(text):
-            while token is not None and (dead >> (at + len(token)) & 1 or out and not hold(out[-1], token)):
+            while token is not None:
+                if not (dead and dead >> (at + len(token)) & 1):
+                    if not out:
+                        break
+                    fits = together.get((out[-1], token))
+                    if hold(out[-1], token) if fits is None else fits:
+                        break
                 token = shorter[token]
             if token is not None:
                 out.append(token)
@@ -177,6 +185,17 @@ class PieceCodec:
         return out[out[:1] == b" " :].decode("utf-8", "replace")
 
 
+_IN_PROCESS: dict[str, PieceCodec] = {}
+
+
+def _restored(mark: str, pieces: tuple, byte_ids: tuple) -> PieceCodec:
+    """One codec per vocabulary and process, so that what it remembers serves all tasks of a worker."""
+    if mark not in _IN_PROCESS:
+        _IN_PROCESS.clear()
+        _IN_PROCESS[mark] = PieceCodec(dict(pieces), list(byte_ids))
+    return _IN_PROCESS[mark]
+
+
 def encode_column(text: str | Column, codec: PieceCodec) -> Column:
     """Token ids of each text, as an array of int."""
 

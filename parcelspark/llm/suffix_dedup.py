@@ -203,7 +203,12 @@ def _later_windows(doc: np.ndarray, start: np.ndarray, data: list[bytes]) -> pa.
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the stretches of whole keys, about ``MERGE_BYTES`` at a time, from rows sorted by key."""
-    docs, starts, data, size, last = [], [], [], 0, None
+    first, size, last = {}, 0, None
+
+    def merged() -> pa.RecordBatch:
+        doc, start = np.array(list(first.values())).T
+        return _later_windows(doc, start, list(first))
+
     for batch in batches:
         text = batch["data"]
         known = ~text.is_valid().to_numpy(zero_copy_only=False)
@@ -211,14 +216,24 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gone = batch.filter(pa.array(known))
             yield pa.record_batch([gone["doc_id"], gone["start"], pa.array(gone["stop"].to_numpy() + np.int32(LENGTH - 1))], ["doc_id", "start", "end"])
         rows = batch.filter(pa.array(~known))
+        later = []
         for key, doc, start, own in zip(*(rows[c].to_pylist() for c in ("key", "doc_id", "start", "data")), strict=True):
             if size > MERGE_BYTES and key != last:
-                yield _later_windows(np.array(docs), np.array(starts), data)
-                docs, starts, data, size = [], [], [], 0
-            docs.append(doc), starts.append(start), data.append(own)
-            size, last = size + len(own), key
-    if data:
-        yield _later_windows(np.array(docs), np.array(starts), data)
+                yield merged()
+                first, size = {}, 0
+            # Of equal stretches, all but the first go as a whole.
+            at, before = (doc, start), first.get(own)
+            if before is None:
+                size += len(own)
+            else:
+                later.append((*max(at, before), len(own)))
+            first[own] = at if before is None else min(at, before)
+            last = key
+        if later:
+            doc, start, length = np.array(later).T
+            yield pa.record_batch([pa.array(doc), pa.array(start.astype(np.int32)), pa.array((start + length).astype(np.int32))], ["doc_id", "start", "end"])
+    if first:
+        yield merged()
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:

@@ -139,11 +139,11 @@ def fit(
     words count from the first step; buckets met in few texts start nearer to zero.
     """
     rng, n = np.random.default_rng(seed), len(y)
-    text = np.repeat(np.arange(n), np.diff(by_text))
-    pairs = np.unique(text[:, None] * np.int64(1 << BITS) + buckets)
-    owner, bucket = pairs >> BITS, pairs & ((1 << BITS) - 1)
-    toxic = np.bincount(bucket, y[owner], minlength=1 << BITS)
-    seen = np.bincount(bucket, minlength=1 << BITS)
+    toxic, seen = np.zeros(1 << BITS), np.zeros(1 << BITS)
+    for own, label in zip(np.split(buckets, by_text[1:-1]), y, strict=True):
+        own = np.unique(own)
+        seen[own] += 1
+        toxic[own] += label
     share = (y.sum() + 1) / (n + 2)
     odds = np.log((toxic + share) / (seen - toxic + 1 - share)) - np.log(share / (1 - share))
     odds *= np.minimum(seen, 4) / 4
@@ -237,20 +237,18 @@ def train(texts: DataFrame) -> ConvolutionalModel:
             for block in blocks(batch["text"]):
                 buckets, by_text, language = block_words(block)
                 rows = slice(block.first, block.first + len(language))
+                packed = [x.astype(np.uint16).tobytes() for x in np.split(buckets, by_text[1:-1])]
                 yield pa.record_batch(
-                    [batch["doc_id"][rows], batch["label"][rows], pa.array(language, pa.int32()),
-                     pa.ListArray.from_arrays(pa.array(by_text * buckets.shape[1], pa.int32()), pa.array(buckets.ravel(), pa.int32()))],
+                    [batch["doc_id"][rows], batch["label"][rows], pa.array(language, pa.int32()), pa.array(packed, pa.binary())],
                     ["doc_id", "label", "language", "buckets"],
                 )
 
-    table = texts.select("doc_id", "text", "label").mapInArrow(words, "doc_id bigint, label int, language int, buckets array<int>").toArrow()
+    table = texts.select("doc_id", "text", "label").mapInArrow(words, "doc_id bigint, label int, language int, buckets binary").toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
-    lists = table["buckets"].combine_chunks()
-    if isinstance(lists, pa.ChunkedArray):
-        lists = lists.chunk(0) if lists.num_chunks else pa.array([], lists.type)
-    each = 1 + len(STEMS)
-    size = np.array([0, *np.cumsum(np.diff(np.asarray(lists.offsets)))]) // each if len(lists) else np.zeros(1, np.int64)
-    return fit(np.asarray(lists.flatten()).reshape(-1, each), size, table["language"].to_numpy(), table["label"].to_numpy().astype(float))
+    texts = [np.frombuffer(x.as_buffer(), np.uint16).reshape(-1, 1 + len(STEMS)) for x in table["buckets"]]
+    by_text = np.cumsum([0, *map(len, texts)])
+    buckets = np.concatenate(texts) if texts else np.zeros((0, 1 + len(STEMS)), np.uint16)
+    return fit(buckets, by_text, table["language"].to_numpy(), table["label"].to_numpy().astype(float))
 
 
 def toxicity_score(text: str | Column, model: ConvolutionalModel) -> Column:
