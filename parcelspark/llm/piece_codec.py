@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -102,40 +104,41 @@ class PieceCodec:
         return known
 
     def _encode_known(self, text: str) -> list[str]:
-        # Matches come by their ends, so the last one noted for a start is the longest.
-        longest: list[str | None] = [None] * (len(text) + 1)
-        for end, token in self._automaton.iter(text):
-            longest[end + 1 - len(token)] = token
-        dead = 0
+        # As every character is a token, the first match from a position starts there and is its longest.
+        longest, shorter, known = self._automaton.iter_long, self._shorter, self._together
         out: list[str] = []
-        at, token, shorter, hold, together = 0, longest[0], self._shorter, self._hold, self._together
-        while at < len(text):
+        at, dead, size, last = 0, 0, len(text), None
+        token = next(longest(text))[1]
+        while True:
             while token is not None:
-                if not (dead and dead >> (at + len(token)) & 1):
-                    if not out:
+                end = at + len(token)
+                if not (dead and dead >> end & 1):
+                    if last is None:
                         break
-                    fits = together.get((out[-1], token))
-                    if hold(out[-1], token) if fits is None else fits:
+                    fits = known.get((last, token))
+                    if self._hold(last, token) if fits is None else fits:
                         break
                 token = shorter[token]
             if token is not None:
                 out.append(token)
-                at += len(token)
-                token = longest[at]
+                if end == size:
+                    return out
+                at, last = end, token
+                token = next(longest(text, at))[1]
             else:
                 dead |= 1 << at
                 token = out.pop()
                 at -= len(token)
-        return out
+                last = out[-1] if out else None
 
     @cached_property
     def _characters(self) -> set[str]:
         return {piece for piece in self.pieces if len(piece) == 1}
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
+    def _encode_word(self, word: str) -> array:
         known = self._characters
         if known.issuperset(word):
-            return tuple(self.pieces[t][0] for t in self._encode_known(word))
+            return array("i", [self.pieces[t][0] for t in self._encode_known(word)])
         ids, run = [], ""
         for c in [*word, ""]:
             if c in known:
@@ -144,17 +147,21 @@ class PieceCodec:
             ids += [self.pieces[t][0] for t in self._encode_known(run)] if run else []
             ids += [self.byte_ids[b] for b in c.encode()]
             run = ""
-        return tuple(ids)
+        return array("i", ids)
 
     @cached_property
-    def _remembered(self) -> list[dict[str, tuple[int, ...]]]:
+    def _remembered(self) -> list[dict[str, array]]:
         return [{}, {}]
 
     def encode(self, text: str | None) -> list[int]:
         """The token ids of a text. A null or empty text has none."""
+        return self.encode_compact(text).tolist()
+
+    def encode_compact(self, text: str | None) -> array:
+        """The token ids of a text as a compact array."""
+        ids = array("i")
         if not text:
-            return []
-        ids: list[int] = []
+            return ids
         young, old = self._remembered
         for word in _WORDS.findall(SPACE + text.replace(" ", SPACE)):
             found = young.get(word)
@@ -202,18 +209,17 @@ def encode_column(text: str | Column, codec: PieceCodec) -> Column:
     @F.arrow_udf("array<int>")
     def encode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in arrays:
-            yield _lists(codec.encode(t.as_py()) for t in texts)
+            yield _lists(codec.encode_compact(t.as_py()) for t in texts)
 
     return encode(text)
 
 
-def _lists(rows: Iterator[list[int]]) -> pa.Array:
-    """An Arrow list array, without a Python object per id beyond the row at hand."""
-    parts, ends = [pa.array([], pa.int32())], [0]
-    for ids in rows:
-        parts.append(pa.array(ids, pa.int32()))
-        ends.append(ends[-1] + len(ids))
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(parts))
+def _lists(rows: Iterator[array]) -> pa.Array:
+    ids, ends = array("i"), [0]
+    for row in rows:
+        ids += row
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, np.int32)))
 
 
 def decode_column(ids: str | Column, codec: PieceCodec) -> Column:
@@ -222,6 +228,6 @@ def decode_column(ids: str | Column, codec: PieceCodec) -> Column:
     @F.arrow_udf("string")
     def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in arrays:
-            yield pa.array([codec.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.string())
+            yield pa.array([codec.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in lists], pa.string())
 
     return decode(ids)
