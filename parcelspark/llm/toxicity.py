@@ -140,8 +140,8 @@ def fit(
     """
     rng, n = np.random.default_rng(seed), len(y)
     toxic, seen = np.zeros(1 << BITS), np.zeros(1 << BITS)
-    for own, label in zip(np.split(buckets, by_text[1:-1]), y, strict=True):
-        own = np.unique(own)
+    for start, stop, label in zip(by_text[:-1], by_text[1:], y, strict=True):
+        own = np.unique(buckets[start:stop])
         seen[own] += 1
         toxic[own] += label
     share = (y.sum() + 1) / (n + 2)
