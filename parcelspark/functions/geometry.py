@@ -102,7 +102,7 @@ def with_geometry(df: DataFrame, wkt_col: str = "geometry", out: str = "geom", s
     srid_c = srid if isinstance(srid, Column) else F.lit(srid)
     t = F.trim(F.col(wkt_col))
     typ = F.upper(F.regexp_extract(t, r"^([A-Za-z]+)", 1))
-    rest = F.regexp_extract(t, r"^[A-Za-z]+(?:\s+(?:[Zz][Mm]|[ZzMm]))?\s*(.*)$", 1)
+    rest = F.regexp_extract(t, r"(?s)^[A-Za-z]+(?:\s+(?:[Zz][Mm]|[ZzMm]))?\s*(.*)$", 1)
     body_ok = _case(typ, {k: rest.rlike("^" + v + "$") for k, v in _BODY.items()}, False)
     core = F.regexp_replace(rest, r"^[\s(]+|[\s)]+$", "")
     parts_txt = _case(

@@ -138,7 +138,11 @@ def _scored_pairs(spark, d):
 
 
 def materialize_layers(spark: SparkSession, layer_dir: str) -> DataFrame:
-    """Write one stage table per layer (parsed, SRID-tagged geometry) and report rows and geometry failures."""
+    """Write one stage table per layer (parsed, SRID-tagged geometry) and report rows and geometry failures.
+
+    Every call reads the layers again and replaces their tables; later stages are rebuilt from them when asked for.
+    """
+    reset(spark, layer_dir)
     reports = [layer_report(read_layer(spark, layer_dir, n), _layer(spark, layer_dir, n), n) for n in LAYERS]
     out = reports[0]
     for r in reports[1:]:
@@ -218,7 +222,6 @@ def consolidation_pairs_sync(spark: SparkSession, layer_dir: str) -> DataFrame:
 
 def suitability_full_run(spark: SparkSession, layer_dir: str) -> DataFrame:
     """The whole job from raw layers to ranked candidates and pairs, replacing every stage table."""
-    reset(spark, layer_dir)
     materialize_layers(spark, layer_dir)
     for stage in (_assigned, _features, _adjacency, _topology, _intersections, _frontage, _centre_prox,
                   _transit, _overlay_flags, _scores, _candidates, _flat, _pairs):
@@ -388,7 +391,7 @@ def parcel_detail(spark: SparkSession, layer_dir: str, parcel_id: str = "1000000
 
 def top_candidates(spark: SparkSession, layer_dir: str, limit: int = 500) -> DataFrame:
     """The highest-scoring flat candidates, ties by parcel id."""
-    out = rep.top_by(_flat(spark, layer_dir), [F.col("suitability_score").desc(), F.col("parcel_id")], min(limit, 5000))
+    out = rep.top_by(_flat(spark, layer_dir), [F.col("suitability_score").desc(), F.col("parcel_id")], limit)
     return out.select("position", "parcel_id", "zone_code", "lga_name", "area_sqm", "suitability_score",
                       "suitability_tier", "rank")
 
@@ -396,7 +399,7 @@ def top_candidates(spark: SparkSession, layer_dir: str, limit: int = 500) -> Dat
 def list_parcels_page(spark: SparkSession, layer_dir: str, limit: int = 1000, offset: int = 0) -> DataFrame:
     """One page of flat candidates in descending score order."""
     out = rep.top_by(
-        _flat(spark, layer_dir), [F.col("suitability_score").desc(), F.col("parcel_id")], min(limit, 5000), offset=offset
+        _flat(spark, layer_dir), [F.col("suitability_score").desc(), F.col("parcel_id")], limit, offset=offset
     )
     return out.select("position", "parcel_id", "zone_code", "suitability_score", "suitability_tier")
 
@@ -404,7 +407,7 @@ def list_parcels_page(spark: SparkSession, layer_dir: str, limit: int = 1000, of
 def top_pairs(spark: SparkSession, layer_dir: str, min_combined_score: int = 100, limit: int = 100) -> DataFrame:
     """The best qualified pairs at or above a combined score."""
     p = _pairs(spark, layer_dir).filter(F.col("combined_score") >= min_combined_score)
-    out = rep.top_by(p, [F.col("combined_score").desc(), F.col("parcel_1"), F.col("parcel_2")], min(limit, 1000))
+    out = rep.top_by(p, [F.col("combined_score").desc(), F.col("parcel_1"), F.col("parcel_2")], limit)
     return out.select("position", "parcel_1", "parcel_2", "shared_boundary_m", "score_1", "score_2",
                       "combined_score", "zone_1", "lga_name", "combined_area_sqm")
 
@@ -758,11 +761,11 @@ def nearby_parcels(spark: SparkSession, layer_dir: str, radius_km: float = 1.0,
         "parcel_id", "suitability_score", "suitability_tier", F.col("centroid_lon").alias("lon"),
         F.col("centroid_lat").alias("lat"),
     )
-    pairs = distance_join(stops, flat, min(radius_km, 10.0) * 1000.0)
+    pairs = distance_join(stops, flat, radius_km * 1000.0)
     w = Window.partitionBy("stop_id").orderBy("distance_m", "parcel_id")
     return (
         pairs.withColumn("position", F.row_number().over(w).cast("int"))
-        .filter(F.col("position") <= min(limit, 2000))
+        .filter(F.col("position") <= limit)
         .select("stop_id", "parcel_id", "distance_m", "position", "suitability_score", "suitability_tier")
     )
 
@@ -808,11 +811,11 @@ def _export_dir(spark, layer_dir, name):
 
 def export_candidates_geojson(spark: SparkSession, layer_dir: str, limit: int = 200000) -> DataFrame:
     """The highest-scoring candidates as one GeoJSON FeatureCollection file; returns the exported rows."""
-    from ..sources.export import SERVING_PROPERTIES, feature_json, write_feature_collection
+    from ..sources.export import feature_json, write_feature_collection
 
     flat = _flat(spark, layer_dir).filter(F.col("geometry_wkt").isNotNull())
     top = rep.top_by(flat, [F.col("suitability_score").desc(), F.col("parcel_id")], limit, pos="feature_order")
-    top = top.withColumn("feature", feature_json(G.to_geojson(F.col("geom_ll")), list(SERVING_PROPERTIES)))
+    top = top.withColumn("feature", feature_json(G.to_geojson(F.col("geom_ll")), list(sc.CANDIDATE_COLUMNS)))
     top = cached_stage(spark, layer_dir, "export_geojson_rows", lambda: top)
     write_feature_collection(top, "feature_order", "feature", _export_dir(spark, layer_dir, "candidates_geojson"))
     return top.select("feature_order", "parcel_id", "suitability_score", "suitability_tier")
@@ -821,12 +824,12 @@ def export_candidates_geojson(spark: SparkSession, layer_dir: str, limit: int =
 def export_candidates_ndjson(spark: SparkSession, layer_dir: str, limit: int = 200000) -> DataFrame:
     """Candidates as newline-delimited GeoJSON features, Tier 1 first, up to the limit; returns the lines."""
     from ..config import TIER_ORDER
-    from ..sources.export import SERVING_PROPERTIES, feature_json, write_ndjson
+    from ..sources.export import feature_json, write_ndjson
 
     flat = _flat(spark, layer_dir).filter(F.col("geometry_wkt").isNotNull())
     tier_idx = F.array_position(F.array(*[F.lit(t) for t in TIER_ORDER]), F.col("suitability_tier"))
     top = rep.top_by(flat.withColumn("__tier", tier_idx), [F.col("__tier"), F.col("parcel_id")], limit, pos="line_number")
-    top = top.withColumn("feature", feature_json(G.to_geojson(F.col("geom_ll")), list(SERVING_PROPERTIES)))
+    top = top.withColumn("feature", feature_json(G.to_geojson(F.col("geom_ll")), list(sc.CANDIDATE_COLUMNS)))
     top = cached_stage(spark, layer_dir, "export_ndjson_rows", lambda: top)
     write_ndjson(top.orderBy("line_number"), "feature", _export_dir(spark, layer_dir, "candidates_ndjson"))
     return top.select("line_number", "parcel_id", "suitability_tier")

@@ -32,11 +32,12 @@ def cached_stage(spark: SparkSession, layer_dir: str, name: str, build: Callable
     """Return the stage ``name`` for ``layer_dir``, building it on first use.
 
     ``build`` returns a lazy DataFrame, which is written to the stage location
-    (replacing table and schema) and read back.
+    (replacing table and schema) and read back. Each application has tables of
+    its own, so two jobs over the same layers do not overwrite each other's.
     """
     key = (_session_key(spark), os.path.abspath(layer_dir), name)
     if key not in _CACHE:
-        _CACHE[key] = write_stage(build(), stage_location(spark, layer_dir, name))
+        _CACHE[key] = write_stage(build(), stage_location(spark, layer_dir, f"{_session_key(spark)}/{name}"))
     return _CACHE[key]
 
 

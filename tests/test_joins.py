@@ -153,7 +153,7 @@ def test_distance_join_equals_brute_force(spark):
 
 
 def test_connected_components_match_union_find(spark):
-    from parcelspark.plans.sites import connected_components
+    from parcelspark.operators.components import connected_components
 
     rnd = random.Random(5)
     nodes = [f"n{i:03d}" for i in range(80)]
@@ -172,7 +172,7 @@ def test_connected_components_match_union_find(spark):
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
     df = spark.createDataFrame(edges, "parcel_1 string, parcel_2 string")
-    got = {r.node: r.site_id for r in connected_components(df).collect()}
+    got = {r.node: r.component for r in connected_components(df, "parcel_1", "parcel_2").collect()}
     members = {}
     for n in got:
         members.setdefault(find(n), []).append(n)
@@ -180,6 +180,15 @@ def test_connected_components_match_union_find(spark):
         assert {got[m] for m in ms} == {min(ms)}
 
 
+def test_long_chain_with_low_ids_at_both_ends_is_one_component(spark):
+    from parcelspark.operators.components import connected_components
+
+    chain = [0, *range(1999, 1, -1), 1]
+    edges = spark.createDataFrame([*zip(chain, chain[1:]), (5000, 5000), (None, 3)], "src bigint, dst bigint")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    assert got == {**{k: 0 for k in range(2000)}, 5000: 5000}
+
+
 def test_route_distances_with_stub_router(spark):
     import numpy as np
 
