@@ -63,6 +63,10 @@ def _without(arrays: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[
         yield pa.array(out, pa.string())
 
 
+#: Later filters on the text would otherwise run the function a second time.
+_without = _without.asNondeterministic()
+
+
 def drop_repeated_passages(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     """Documents without the passages that occurred earlier; ``lines_removed`` counts the lines that went.
 

@@ -44,7 +44,7 @@ FREQUENT_KEPT = 200_000
 #: Parts of a sketch per shingle of its band's largest documents: enough for more filled parts than differences.
 PARTS = 0.32
 #: How many documents of a key are compared with all others of it before components are compared in full.
-HUBS = 2
+HUBS = 4
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -260,7 +260,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     dealt = keys.repartition(F.xxhash64("key", "hub")).sortWithinPartitions("key", "hub", "doc_id")
     met = dealt.mapInArrow(_meet, "key bigint, hub bigint, doc_id bigint")
     of = stands.select("doc_id", "rep", "n_shingles").distinct()
-    stood = met.select("key", F.col("hub").alias("doc_id")).union(met.select("key", "doc_id")).join(of, "doc_id")
+    stood = met.select("key", F.explode(F.array("hub", "doc_id")).alias("doc_id")).join(of, "doc_id")
     members = scratch.save(stood.select("key", F.col("rep").alias("id"), F.col("n_shingles").alias("size")).distinct())
 
     def in_reach(a: str, b: str) -> Column:
