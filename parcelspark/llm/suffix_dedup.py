@@ -142,7 +142,7 @@ def transform(data: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.
         after = np.zeros(n, np.int64)
         after[:-width] = rank[width:] + 1
         key = rank * (n + 260) + after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         fresh = np.concatenate([[0], np.diff(key[order]) != 0])
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(fresh)
