@@ -7,13 +7,12 @@ round k uses radius R_k = start * growth**k and a lon/lat grid of cell size
 R_k (in degrees of latitude). Each site is copied into the cells that can hold
 a point within R_k of it (a conservative lon/lat window); each pending point
 looks only in its own cell. A (point, label) minimum found within R_k is exact,
-because every site closer than R_k was a candidate. Points with a label still
-unresolved move on to the next, wider round, which searches only the labels
-some point still lacks; the last round's window spans the globe, so every
-label resolves. Work per round is the number of (point, nearby site) pairs,
-and the wide rounds run only on the shrinking set of remote points and rare
-labels. Each round's results and pending set are written to the shared
-folder, which cuts lineage between rounds.
+because every site closer than R_k was a candidate. The first round looks for all
+labels at once; each (point, label) that it leaves open goes on by itself to the
+next, wider round and meets only sites of that label. So neither a remote point nor
+a rare label widens the search for others. The last round's window spans the globe,
+so every label resolves. Each round's results and open pairs are written to the
+shared folder, which cuts lineage between rounds.
 """
 
 from __future__ import annotations
@@ -61,6 +60,7 @@ def nearest_by_label(
     before comparison; ties go to the smallest name. Returns
     (``point_id``, label, dist_m, name). ``start_m`` defaults to the mean site
     spacing over the sites' extent, so most points finish in the first round.
+    Points without an id or a coordinate have no rows.
     """
     spark = points.sparkSession
     null_key = "\u0000null"
@@ -72,21 +72,18 @@ def nearest_by_label(
     ).first()
     # the distinct labels of a categorical column: a short list
     all_labels = [r[0] for r in sites.select("lkey").distinct().collect()]
-    n_labels = len(all_labels)
     empty = spark.createDataFrame([], f"{point_id} string, label string, dist_m double, name string").select(
         F.col(point_id).cast(points.schema[point_id].dataType).alias(point_id), "label", "dist_m", "name"
     )
-    if not n_labels:
+    if not all_labels:
         return empty
     if start_m is None:
         # about one site per start-radius square over the sites' extent
         span_m = max(st["x1"] - st["x0"], st["y1"] - st["y0"]) * _DEG_M
         start_m = min(max(span_m / math.sqrt(st["n"]), 250.0), 50_000.0)
-    points = points.select(point_id, "lon", "lat").filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    n_points = points.count()
-    pending = points
+    points = points.select(point_id, "lon", "lat").dropna()
+    pending, on = points, ["cx", "cy"]
     resolved = None
-    active = all_labels
     k = 0
     while True:
         R = start_m * growth**k
@@ -96,7 +93,7 @@ def nearest_by_label(
         sx = F.sequence(F.floor((F.col("lon") - dlon) / cell), F.floor((F.col("lon") + dlon) / cell))
         sy = F.sequence(F.floor((F.col("lat") - dlat) / cell), F.floor((F.col("lat") + dlat) / cell))
         cells = F.flatten(F.transform(sx, lambda i: F.transform(sy, lambda j: F.struct(i.alias("cx"), j.alias("cy")))))
-        s_cells = sites.filter(F.col("lkey").isin(*active)).select(
+        s_cells = sites.select(
             "label",
             "lkey",
             "name",
@@ -105,7 +102,7 @@ def nearest_by_label(
             F.inline(cells),
         )
         p_cells = pending.withColumn("cx", F.floor(F.col("lon") / cell)).withColumn("cy", F.floor(F.col("lat") / cell))
-        cand = p_cells.join(s_cells, ["cx", "cy"]).select(
+        cand = p_cells.join(s_cells, on).select(
             point_id,
             "label",
             "lkey",
@@ -117,21 +114,17 @@ def nearest_by_label(
             point_id, "lkey", F.col("b.label").alias("label"), F.col("b.d").alias("dist_m"), F.col("b.name").alias("name")
         )
         # a minimum within R is exact: every site closer than R was a candidate
-        new = best if last else best.filter(F.col("dist_m") <= R)
-        if resolved is not None:
-            new = new.join(resolved.select(point_id, "lkey"), [point_id, "lkey"], "left_anti")
-            new = resolved.unionByName(new)
-        resolved = cut_lineage(new, "nearest")
-        log.info("nearest search round %d (radius %.0f m, %d labels) done", k, R, len(active))
+        new = cut_lineage(best if last else best.filter(F.col("dist_m") <= R), "nearest")
+        resolved = new if resolved is None else resolved.unionByName(new)
+        log.info("nearest search round %d (radius %.0f m) done", k, R)
         if last:
             break
-        done = resolved.groupBy(point_id).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") == n_labels)
-        pending = cut_lineage(pending.join(done.select(point_id), point_id, "left_anti"), "nearest-pending")
+        if k == 0:
+            pending = points.withColumn("lkey", F.explode(F.array(*map(F.lit, all_labels))))
+            on = ["cx", "cy", "lkey"]
+        pending = cut_lineage(pending.join(new.select(point_id, "lkey"), [point_id, "lkey"], "left_anti"), "nearest-pending")
         if pending.isEmpty():
             break
-        # keep searching only the labels that some point still lacks
-        per_label = {r[0]: r[1] for r in resolved.groupBy("lkey").count().collect()}
-        active = [lab for lab in all_labels if per_label.get(lab, 0) < n_points]
         k += 1
     return resolved.select(point_id, "label", "dist_m", "name")
 

@@ -134,6 +134,24 @@ def test_nearest_equals_brute_force(spark):
     assert got == want
 
 
+def test_centre_groups_take_the_farthest_of_their_categories(spark):
+    from parcelspark.plans.proximity import centre_proximity
+    from parcelspark.sources.layers import parse_layer
+
+    rows = [(1, "Near", "Major", 145.01), (2, "Planned", "Future Major", 145.05), (3, "Far", "Major", 145.2), (4, "Shops", "Local", 145.002)]
+    centres = parse_layer(spark.createDataFrame(
+        [(i, name, kind, f"POLYGON (({x - 0.001} -37.001, {x + 0.001} -37.001, {x + 0.001} -36.999, {x - 0.001} -36.999, {x - 0.001} -37.001))")
+         for i, name, kind, x in rows], "centre_ufi int, centre_nam string, pm2017_cat string, geometry string"), 3111)
+    features = spark.createDataFrame([("a", 145.0, -37.0), ("remote", 20.0, 50.0), ("b", None, None)],
+                                     "parcel_id string, centroid_lon double, centroid_lat double")
+    got = {r.parcel_id: r for r in centre_proximity(features, centres).collect()}
+    assert set(got) == {"a", "remote"}
+    # The nearest "Major" is 888 m away, the nearest "Future Major" 4440 m; the group takes the larger distance.
+    assert 4400 < got["a"].nearest_major_m < 4480 and got["a"].nearest_major_name == "Planned"
+    assert 170 < got["a"].nearest_any_ac_m < 185 and got["a"].nearest_neighbourhood_name == "Shops"
+    assert got["a"].nearest_mac_m is None and got["a"].within_400m_ac
+
+
 def test_distance_join_equals_brute_force(spark):
     from parcelspark.operators.nearest import distance_join
 
