@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from parcelspark.functions import geometry as G
 from parcelspark.plans import polygons
 from parcelspark.sources.layers import parse_layer
 
@@ -21,6 +22,17 @@ def test_repair_even_odd(spark):
     assert out[2].was_valid is True and out[2].repaired_parts == 1 and out[2].repaired_area == pytest.approx(20.0)
 
 
+def test_clipping_keeps_areas_where_another_part_only_touches_the_box(spark):
+    from parcelspark.operators import jts
+
+    jts.register(spark)
+    rows = [(1, "POLYGON ((0 0, 30 0, 30 10, 20 10, 20 5, 10 5, 10 20, 0 20, 0 0))"), (2, box(0, -5, 9, 5))]
+    clipped = spark.createDataFrame(rows, "id int, geometry string").select("id", jts.clip("geometry", F.lit(box(5, 5, 40, 30))).alias("geometry"))
+    # The first keeps two areas (and loses the edge between them), the second only touches the box.
+    out = {r.id: r.a for r in parse_layer(clipped, 3111).select("id", G.area(F.col("geom")).alias("a")).collect()}
+    assert out[1] == pytest.approx(5 * 15 + 10 * 5) and not out[2]
+
+
 def test_buffer_area_and_bounds(spark):
     r = _layer(spark, [(1, "LINESTRING (0 0, 100 0)"), (2, "MULTILINESTRING ((0 0, 10 0), (0 1, 10 1))")],
                "road_ufi bigint, geometry string")
