@@ -1,7 +1,7 @@
 """Remove every long byte string that stood earlier in the corpus, by merging Burrows-Wheeler transforms.
 
 A byte goes if it lies in a string of ``LENGTH`` bytes that also starts earlier: in a document with a smaller id,
-or further ahead in the same one.
+or further ahead in the same one. Rows that share an id, or have none, are documents of their own (see ``places``).
 
 1. Each window of ``LENGTH`` bytes is assigned to an anchor, the 32 bytes in it with the smallest hash. Equal
    windows have equal anchors, so only stretches around anchors that occur twice can hold repeats. All other text
@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from ..session import Scratch, bound_batches
 from .blocks import Spans, blocks, grams, hashes
+from .places import number_rows, place_rows
 
 LENGTH = 100
 ANCHOR = 32
@@ -60,27 +61,28 @@ def anchored(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tup
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, again, doc_id, start, stop) of all runs; ``again`` if the batch had the key before."""
+    """(key, again, doc, tie, start, stop) of all runs; ``again`` if the batch had the key before."""
     for batch in batches:
-        ids, parts = batch["doc_id"].to_numpy(), []
+        ids, ties, parts = batch["_doc"].to_numpy(), batch["_tie"].to_numpy(), []
         for block in blocks(batch["text"]):
             key, start, stop = anchored(block.data, block.offsets)
             text = np.searchsorted(block.offsets, start, "right") - 1
             base = block.offsets[text]
-            parts.append([key.view(np.int64), ids[block.first + text], start - base, stop - base])
+            parts.append([key.view(np.int64), ids[block.first + text], ties[block.first + text], start - base, stop - base])
         if not parts:
             continue
-        key, doc, start, stop = (np.concatenate(x) for x in zip(*parts, strict=True))
+        key, doc, tie, start, stop = (np.concatenate(x) for x in zip(*parts, strict=True))
         _, first, inverse, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
         again = np.where(np.arange(len(key)) == first[inverse], 0, 1).astype(np.int32)
         # The first of several is told apart from an only one, as it needs no partner from elsewhere.
         again[first[count > 1]] = 2
-        yield pa.record_batch([pa.array(x) for x in (key, again, doc, start.astype(np.int32), stop.astype(np.int32))], ["key", "again", "doc_id", "start", "stop"])
+        columns = (key, again, doc, tie, start.astype(np.int32), stop.astype(np.int32))
+        yield pa.record_batch([pa.array(x) for x in columns], ["key", "again", "_doc", "_tie", "start", "stop"])
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by key, those whose key occurs twice or more."""
-    held, columns = None, ["key", "doc_id", "start", "stop"]
+    held, columns = None, ["key", "_doc", "_tie", "start", "stop"]
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -102,9 +104,9 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, doc_id, start, stop, bytes) of the listed runs; null bytes if the batch has an equal earlier stretch."""
+    """(key, doc, tie, start, stop, bytes) of the listed runs; null bytes if the batch has an equal earlier stretch."""
     for batch in batches:
-        ids, rows = batch["doc_id"].to_numpy(), batch["runs"]
+        ids, ties, rows = batch["_doc"].to_numpy(), batch["_tie"].to_numpy(), batch["runs"]
         parts = []
         for block in blocks(batch["text"]):
             own = rows.slice(block.first, len(block.offsets) - 1)
@@ -116,17 +118,22 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             whole = hashes(block.data, Spans(at, at + stop - start + LENGTH - 1, block.offsets))
             data, own = block.data.tobytes(), np.empty(len(at), object)
             own[:] = [data[a:b] for a, b in zip(at, at + stop - start + LENGTH - 1, strict=True)]
-            parts.append([key, ids[block.first + text], start, stop, whole, own])
+            parts.append([key, ids[block.first + text], ties[block.first + text], start, stop, whole, own])
         if not parts:
             continue
-        key, doc, start, stop, whole, data = (np.concatenate(x) for x in zip(*parts, strict=True))
-        order = np.lexsort((start, doc, whole))
+        key, doc, tie, start, stop, whole, data = (np.concatenate(x) for x in zip(*parts, strict=True))
+        order = np.lexsort((start, tie, doc, whole))
+        # Identical rows list the same stretches; one of each is enough.
+        twin = np.zeros(len(order), bool)
+        twin[1:] = np.all([x[order[1:]] == x[order[:-1]] for x in (start, tie, doc, whole)], axis=0)
+        order = order[~twin]
+        key, doc, tie, start, stop, whole, data = (x[order] for x in (key, doc, tie, start, stop, whole, data))
         later = np.zeros(len(order), bool)
-        later[order[1:]] = whole[order[1:]] == whole[order[:-1]]
+        later[1:] = whole[1:] == whole[:-1]
         data[later] = None
         yield pa.record_batch(
-            [pa.array(key), pa.array(doc), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)), pa.array(data, pa.binary())],
-            ["key", "doc_id", "start", "stop", "data"],
+            [pa.array(key), pa.array(doc), pa.array(tie), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)), pa.array(data, pa.binary())],
+            ["key", "_doc", "_tie", "start", "stop", "data"],
         )
 
 
@@ -177,8 +184,12 @@ def merge_transforms(shards: list[tuple[np.ndarray, np.ndarray, np.ndarray]], le
     return place[rows], group
 
 
-def _later_windows(doc: np.ndarray, start: np.ndarray, data: list[bytes]) -> pa.RecordBatch:
-    """(doc_id, start, end): merged bytes of all windows in some stretches that have an equal one earlier."""
+def _spans(doc: np.ndarray, tie: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(x) for x in (doc, tie, start.astype(np.int32), end.astype(np.int32))], ["_doc", "_tie", "start", "end"])
+
+
+def _later_windows(doc: np.ndarray, tie: np.ndarray, start: np.ndarray, data: list[bytes]) -> pa.RecordBatch:
+    """(doc, tie, start, end): merged bytes of all windows in some stretches that have an equal one earlier."""
     text = np.frombuffer(b"\0".join(data) + b"\0", np.uint8).astype(np.uint16)
     size = np.array([len(x) + 1 for x in data])
     ends = np.cumsum(size)
@@ -189,7 +200,9 @@ def _later_windows(doc: np.ndarray, start: np.ndarray, data: list[bytes]) -> pa.
     bounds = np.unique(np.concatenate([[0], ends[cuts[cuts < len(ends)]], [ends[-1]]]))
     at, group = merge_transforms([transform(symbols[a:b], LENGTH) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], LENGTH)
     owner = np.searchsorted(ends, at, "right")
-    where, of = start[owner] + at - (ends - size)[owner], doc[owner]
+    # Documents are told apart by their rank among the places.
+    places, rank = np.unique(np.column_stack([doc, tie]), axis=0, return_inverse=True)
+    where, of = start[owner] + at - (ends - size)[owner], rank.reshape(-1)[owner]
     order = np.lexsort((where, of, group))
     later = order[1:][group[order[1:]] == group[order[:-1]]]
     of, where = of[later], where[later]
@@ -198,7 +211,7 @@ def _later_windows(doc: np.ndarray, start: np.ndarray, data: list[bytes]) -> pa.
     head = np.ones(len(of), bool)
     head[1:] = (of[1:] != of[:-1]) | (where[1:] != where[:-1] + 1)
     tail = np.append(head[1:], True)[: len(head)]
-    return pa.record_batch([pa.array(of[head]), pa.array(where[head].astype(np.int32)), pa.array((where[tail] + LENGTH).astype(np.int32))], ["doc_id", "start", "end"])
+    return _spans(*places[of[head]].T, where[head], where[tail] + LENGTH)
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,63 +219,64 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first, size, last = {}, 0, None
 
     def merged() -> pa.RecordBatch:
-        doc, start = np.array(list(first.values())).T
-        return _later_windows(doc, start, list(first))
+        doc, tie, start = np.array(list(first.values())).T
+        return _later_windows(doc, tie, start, list(first))
 
     for batch in batches:
         text = batch["data"]
         known = ~text.is_valid().to_numpy(zero_copy_only=False)
         if known.any():
             gone = batch.filter(pa.array(known))
-            yield pa.record_batch([gone["doc_id"], gone["start"], pa.array(gone["stop"].to_numpy() + np.int32(LENGTH - 1))], ["doc_id", "start", "end"])
+            yield _spans(*(gone[c].to_numpy() for c in ("_doc", "_tie", "start")), gone["stop"].to_numpy() + LENGTH - 1)
         rows = batch.filter(pa.array(~known))
         later = []
-        for key, doc, start, own in zip(*(rows[c].to_pylist() for c in ("key", "doc_id", "start", "data")), strict=True):
+        for key, doc, tie, start, own in zip(*(rows[c].to_pylist() for c in ("key", "_doc", "_tie", "start", "data")), strict=True):
             if size > MERGE_BYTES and key != last:
                 yield merged()
                 first, size = {}, 0
             # Of equal stretches, all but the first go as a whole.
-            at, before = (doc, start), first.get(own)
+            at, before = (doc, tie, start), first.get(own)
             if before is None:
                 size += len(own)
-            else:
+            elif at != before:
                 later.append((*max(at, before), len(own)))
             first[own] = at if before is None else min(at, before)
             last = key
         if later:
-            doc, start, length = np.array(later).T
-            yield pa.record_batch([pa.array(doc), pa.array(start.astype(np.int32)), pa.array((start + length).astype(np.int32))], ["doc_id", "start", "end"])
+            doc, tie, start, length = np.array(later).T
+            yield _spans(doc, tie, start, start + length)
     if first:
         yield merged()
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
-    """(doc_id, spans): the sorted byte ranges of each document that stood earlier in the corpus; they may overlap.
+def repeated_spans(placed: DataFrame) -> DataFrame:
+    """(_doc, _tie, spans): the sorted byte ranges of each place that stood earlier in the corpus; they may overlap.
 
-    ``documents`` needs a unique bigint ``doc_id`` and a ``text``; rows without either, and texts shorter than
-    ``LENGTH`` bytes, have none. Documents without repeats have no row.
+    ``placed`` needs a ``text`` and its place. Identical rows count once here. Null texts, texts shorter than
+    ``LENGTH`` bytes and those without repeats have no row.
     """
-    bound_batches(documents.sparkSession)
-    scratch = Scratch(documents.sparkSession, "suffix-dedup")
-    texts = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
+    bound_batches(placed.sparkSession)
+    scratch = Scratch(placed.sparkSession, "suffix-dedup")
+    place = ["_doc", "_tie"]
+    texts = placed.select(*place, "text").where(F.octet_length("text") >= LENGTH)
     # Of equal texts only the first is searched; the others go as a whole.
-    same = [F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"), F.octet_length("text").alias("size")]
-    marks = texts.select("doc_id", *same)
-    first = marks.groupBy("a", "b", "size").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = scratch.save(marks.join(first, ["a", "b", "size"]).where("doc_id > first").select("doc_id", "size"))
-    texts = texts.join(copies, "doc_id", "left_anti")
-
-    anchors = texts.mapInArrow(_anchors, "key bigint, again int, doc_id bigint, start int, stop int")
-    dealt = anchors.repartition(F.when(F.col("again") == 1, F.xxhash64("key", "doc_id")).otherwise(F.col("key"))).sortWithinPartitions("key")
-    runs = dealt.mapInArrow(_repeated, "key bigint, doc_id bigint, start int, stop int")
-    listed = runs.groupBy(F.col("doc_id").alias("id")).agg(F.sort_array(F.collect_list(F.struct("start", "stop", "key"))).alias("runs"))
-    stretches = texts.join(listed, F.col("doc_id") == F.col("id")).select("doc_id", "text", "runs").mapInArrow(
-        _stretches, "key bigint, doc_id bigint, start int, stop int, data binary"
+    same = ["_tie", "b", "size"]
+    marks = texts.select("_doc", "_tie", F.xxhash64(F.lit(1), "text").alias("b"), F.octet_length("text").alias("size"))
+    first = marks.groupBy(*same).agg(F.min("_doc").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = scratch.save(marks.join(first, same).where("_doc > first").select(*place, "size").distinct())
+    texts = texts.join(copies, place, "left_anti")
+
+    anchors = texts.mapInArrow(_anchors, "key bigint, again int, _doc bigint, _tie bigint, start int, stop int")
+    dealt = anchors.repartition(F.when(F.col("again") == 1, F.xxhash64("key", *place)).otherwise(F.col("key"))).sortWithinPartitions("key")
+    runs = dealt.mapInArrow(_repeated, "key bigint, _doc bigint, _tie bigint, start int, stop int")
+    listed = runs.groupBy(*place).agg(F.sort_array(F.collect_set(F.struct("start", "stop", "key"))).alias("runs"))
+    stretches = texts.join(listed, place).select(*place, "text", "runs").mapInArrow(
+        _stretches, "key bigint, _doc bigint, _tie bigint, start int, stop int, data binary"
     )
-    met = stretches.repartition(F.when(F.col("data").isNull(), F.xxhash64("key", "doc_id")).otherwise(F.col("key"))).sortWithinPartitions("key")
-    spans = met.mapInArrow(_merge, "doc_id bigint, start int, end int")
-    whole = copies.select("doc_id", F.lit(0).alias("start"), F.col("size").alias("end"))
-    return spans.union(whole).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    met = stretches.repartition(F.when(F.col("data").isNull(), F.xxhash64("key", *place)).otherwise(F.col("key"))).sortWithinPartitions("key")
+    spans = met.mapInArrow(_merge, "_doc bigint, _tie bigint, start int, end int")
+    whole = copies.select(*place, F.lit(0).alias("start"), F.col("size").alias("end"))
+    return spans.union(whole).groupBy(*place).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 @F.arrow_udf(T.StructType().add("kept", "binary").add("n_removed", "long").add("n_spans", "long"))
@@ -286,9 +300,13 @@ def cut_spans(arrays: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
 def drop_repeated_strings(documents: DataFrame, column: str = "deduplicated") -> DataFrame:
     """Add what is left of each text (``kept``, as bytes), ``n_removed`` bytes and ``n_spans`` runs of them.
 
-    A null text counts as empty. Removal may cut a character of several bytes, so the result is binary.
+    A null text counts as empty. Removal may cut a character of several bytes, so the result is binary. Of identical
+    rows one stays, whichever comes first.
     """
-    found = repeated_spans(documents)
-    documents = documents.drop(column)
-    joined = documents.join(found, documents["doc_id"] == found["doc_id"], "left")
-    return joined.select(*[documents[c] for c in documents.columns], cut_spans(documents["text"], found["spans"]).alias(column))
+    placed = place_rows(documents.drop(column))
+    found = repeated_spans(placed).withColumnRenamed("spans", "_spans")
+    size = F.octet_length("text")
+    whole = F.array(F.struct(F.lit(0).alias("start"), size.alias("end")))
+    spans = F.when((F.col("_copy") > 1) & (size >= LENGTH), whole).otherwise(F.col("_spans"))
+    joined = number_rows(placed).join(found, ["_doc", "_tie"], "left")
+    return joined.select(*[c for c in documents.columns if c != column], cut_spans("text", spans).alias(column))

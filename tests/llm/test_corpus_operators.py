@@ -82,6 +82,14 @@ def test_repeated_strings_equal_brute_force(documents, texts):
     assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in got} == want
 
 
+def test_repeated_strings_of_rows_with_one_id_or_none(spark):
+    a, b, c, d = (" ".join(words(k, 60)) for k in range(300, 304))
+    rows = [(1, a), (1, a), (2, b), (2, c + a), (3, "short"), (3, "short"), (None, d), (None, d), (None, a), (None, None)]
+    got = suffix_dedup.drop_repeated_strings(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    left = Counter((r.doc_id, bytes(r.deduplicated.kept).decode()) for r in got)
+    assert left == Counter([(1, a), (1, ""), (2, b), (2, c), (3, "short"), (3, "short"), (None, d), (None, ""), (None, ""), (None, "")])
+
+
 def test_merged_transforms_find_all_repeats():
     data = np.frombuffer(b"bananas and bananas", np.uint8).astype(np.uint16)
     shards = [suffix_dedup.transform(np.append(x, 0).astype(np.uint16), 8) for x in (data[:9], data[9:])]
