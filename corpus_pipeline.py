@@ -28,9 +28,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    later = ngram_join.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each group of near-duplicates: the one with the smallest id, if any has one.
+
+    Rows are compared under numbers of their own, as several may share an id or have none. The numbers are written
+    with the rows, so that they stay the same each time they are read.
+    """
+    rows = Scratch(spark, "numbered-rows").save(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = ngram_join.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    grouped = rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    first = grouped.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import bound_batches
+from .places import number_rows, place_rows
 
 WIDTH = 3
 
@@ -30,10 +31,10 @@ def solid_lines(text: str | Column) -> Column:
     return F.filter(F.transform(F.split(text, "\n"), lambda x: F.regexp_replace(x, r"^\s+|\s+$", "")), lambda x: x != "")
 
 
-def line_windows(documents: DataFrame, width: int = WIDTH) -> DataFrame:
-    """(high, low, doc_id, line): the hash of each window and where it starts, lines counted without blank ones."""
-    lines = documents.where(F.col("text").isNotNull()).select("doc_id", solid_lines("text").alias("lines"))
-    hashed = lines.select("doc_id", F.transform("lines", lambda x: F.struct(F.xxhash64(x).alias("a"), F.xxhash64(F.lit(1), x).alias("b"))).alias("h"))
+def line_windows(placed: DataFrame, width: int = WIDTH) -> DataFrame:
+    """(high, low, _doc, _tie, line): the hash of each window and where it starts, lines counted without blank ones."""
+    lines = placed.where(F.col("text").isNotNull()).select("_doc", "_tie", solid_lines("text").alias("lines"))
+    hashed = lines.select("_doc", "_tie", F.transform("lines", lambda x: F.struct(F.xxhash64(x).alias("a"), F.xxhash64(F.lit(1), x).alias("b"))).alias("h"))
     windows = F.transform(
         F.sequence(F.lit(1), F.size("h") - (width - 1)),
         lambda i: F.struct(
@@ -42,7 +43,7 @@ def line_windows(documents: DataFrame, width: int = WIDTH) -> DataFrame:
             (i - 1).alias("line"),
         ),
     )
-    return hashed.where(F.size("h") >= width).select("doc_id", F.explode(windows).alias("w")).select("w.high", "w.low", "doc_id", "w.line")
+    return hashed.where(F.size("h") >= width).select("_doc", "_tie", F.explode(windows).alias("w")).select("w.high", "w.low", "_doc", "_tie", "w.line")
 
 
 @F.arrow_udf(T.StringType())
@@ -70,29 +71,33 @@ _without = _without.asNondeterministic()
 def drop_repeated_passages(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     """Documents without the passages that occurred earlier; ``lines_removed`` counts the lines that went.
 
-    A document without a repeated passage keeps its text to the byte, null and empty texts included. Rows
-    without an id are kept as they are. Rows that share an id count as one place: what one of them repeats from
-    the other stays. All other columns are
-    kept, but for an earlier ``lines_removed``.
+    A document without a repeated passage keeps its text to the byte, null and empty texts included. Rows that
+    share a ``doc_id`` (bigint), or have none, are documents of their own; those without one come last. All other
+    columns are kept, but for an earlier ``lines_removed``.
     """
     bound_batches(documents.sparkSession)
-    windows = line_windows(documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text"), width)
-    place = F.struct("doc_id", "line")
+    placed = place_rows(documents)
+    windows = line_windows(placed, width)
+    place = F.struct("_doc", "_tie", "line")
     first = windows.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     later = (
         windows.join(first, ["high", "low"])
         .where(place > F.col("first"))
-        .groupBy(F.col("doc_id").alias("_repeating"))
+        .groupBy("_doc", "_tie")
         .agg(F.sort_array(F.collect_set("line")).alias("_starts"))
     )
-    joined = documents.join(later, documents["doc_id"] == later["_repeating"], "left")
+    # Of identical rows, all but one repeat every window.
+    n = F.size(solid_lines("text"))
+    every = F.when(n >= width, F.sequence(F.lit(0), F.greatest(n - width, F.lit(0))))
+    starts = F.when(F.col("_copy") > 1, every).otherwise(F.col("_starts"))
+    joined = number_rows(placed).join(later, ["_doc", "_tie"], "left").withColumn("_starts", starts)
     covered = F.aggregate(
-        F.coalesce(later["_starts"], F.array().cast("array<int>")),
+        F.coalesce("_starts", F.array().cast("array<int>")),
         F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
         lambda s, x: F.struct((s["n"] + x + width - F.greatest(s["end"], x)).alias("n"), (x + width).alias("end")),
         lambda s: s["n"],
     )
     return joined.select(
-        *[_without(documents["text"], later["_starts"], F.lit(width)).alias("text") if c == "text" else documents[c] for c in documents.columns if c != "lines_removed"],
+        *[_without("text", "_starts", F.lit(width)).alias("text") if c == "text" else c for c in documents.columns if c != "lines_removed"],
         covered.alias("lines_removed"),
     )

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from parcelspark.llm import (
     chat_tree, decontamination, host_rules, jobs, line_dedup, ngram_join, piece_codec, quality_classifier, sharding, suffix_dedup, toxicity,
 )
@@ -111,6 +112,21 @@ def test_repeated_passages(documents, texts):
             assert got[k].text == t and got[k].lines_removed == 0
 
 
+def test_repeated_passages_of_rows_with_one_id_or_none(spark):
+    a, b, c = ("\n".join(f"{name} {k}" for k in range(4)) for name in "abc")
+    rows = [(1, a), (1, a), (2, b), (2, f"new\n{a}"), (None, c), (None, c), (None, f"{b}\nnew"), (None, None)]
+    got = line_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    left = Counter((r.doc_id, r.text, r.lines_removed) for r in got)
+    assert left == Counter([(1, a, 0), (1, "", 4), (2, b, 0), (2, "new", 4), (None, c, 0), (None, "", 4), (None, "new", 4), (None, None, 0)])
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    a, b, c = (" ".join(words(k, 60)) for k in range(310, 313))
+    rows = [(None, a), (7, a), (7, a), (5, f"{a} more"), (8, b), (8, c), (None, c), (None, b), (None, "alone"), (None, "alone"), (9, None)]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert Counter(map(tuple, left)) == Counter([(5, f"{a} more"), (8, b), (8, c), (None, "alone"), (9, None)])
+
+
 def test_test_passages(spark, texts):
     item = " ".join(words(77, 20))
     rows = [(1, f"before {item} after"), (2, " ".join(words(77, 12))), (3, "Short-ITEM!"), (4, None), (5, ""), (6, f"{item}, {item}".upper())]
