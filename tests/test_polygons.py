@@ -66,6 +66,18 @@ def test_dissolve(spark):
     assert out["NRZ1"].merged_parts == 1
 
 
+def test_low_zooms_show_all_tiers(spark):
+    from parcelspark.plans import tiles
+
+    rows = [(t, t, box(1000, 1000, 6000, 6000), 1000.0, 1000.0, 6000.0, 6000.0) for t in ("Tier 1 - Excellent", "Tier 5 - Low")]
+    layer = spark.createDataFrame(rows, "parcel_id string, suitability_tier string, merc_wkt string, merc_xmin double, merc_ymin double, merc_xmax double, merc_ymax double")
+    props = layer.select("parcel_id", "suitability_tier")
+    shown = {(r.z, r.parcel_id) for r in tiles.tile_features(layer, props, zooms=(8, 9, 10)).collect()}
+    assert shown == {(z, r[0]) for z in (8, 9, 10) for r in rows}
+    thinned = {(r.z, r.parcel_id) for r in tiles.tile_features(layer, props, zooms=(8, 9, 10), thin_low_zooms=True).collect()}
+    assert shown - thinned == {(8, "Tier 5 - Low"), (9, "Tier 5 - Low")}
+
+
 def test_tile_encoding_round_trip(spark):
     from parcelspark.plans import tiles
     from parcelspark.functions import geometry as G
