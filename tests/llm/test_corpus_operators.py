@@ -214,6 +214,12 @@ def test_classifiers_on_held_out_rows(spark, data_dir):
         assert right >= least
 
 
+def test_toxicity_is_fitted_on_all_of_ten_thousand_labels(spark):
+    labels = spark.range(10_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic"))
+    texts = labels.select("doc_id", F.lit("made up").alias("text"))
+    assert jobs.training_texts(texts, labels, "toxic", jobs.TOXICITY_ROWS).count() == 10_000
+
+
 def test_scores_of_odd_texts():
     odd = pa.array([None, "", " ", "x" * 100_000, "\x00"])
     trees = quality_classifier.fit_trees(np.zeros((0, len(quality_classifier.FEATURES))), np.zeros(0))
