@@ -21,7 +21,7 @@ def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages of three or more lines that stood in an earlier document, and documents left without text."""
+    """Remove passages of three or more lines and whole shorter texts that stood earlier, and documents left without text."""
     left = line_dedup.drop_repeated_passages(docs).where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
     changed = F.when(F.col("lines_removed") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", changed).select(*docs.columns)

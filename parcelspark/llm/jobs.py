@@ -109,7 +109,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the passages of three or more lines that occurred earlier."""
+    """Every document's text without the passages of three or more lines, and the whole shorter texts, that occurred earlier."""
     return line_dedup.drop_repeated_passages(read(spark, data_dir, "documents").select("doc_id", "text"))
 
 

@@ -1,6 +1,6 @@
 """Line dedup: remove passages of three or more lines that occurred before in the corpus.
 
-Every three consecutive lines of a document form a window. Windows are compared over the whole corpus by a
+Every three consecutive lines of a document form a window, and a text of one or two lines is a window as a whole. Windows are compared over the whole corpus by a
 128-bit hash; of equal windows the first (smallest document id, then smallest line) stays. A line goes if any
 later window covers it, so overlapping windows merge into whole passages, while lines that merely look alike in
 different surroundings stay.
@@ -32,18 +32,21 @@ def solid_lines(text: str | Column) -> Column:
 
 
 def line_windows(placed: DataFrame, width: int = WIDTH) -> DataFrame:
-    """(high, low, _doc, _tie, line): the hash of each window and where it starts, lines counted without blank ones."""
+    """(high, low, _doc, _tie, line): the hash of each window and where it starts, lines counted without blank ones.
+
+    A text of fewer lines has one window, which ends with its last line and so starts before its first.
+    """
     lines = placed.where(F.col("text").isNotNull()).select("_doc", "_tie", solid_lines("text").alias("lines"))
     hashed = lines.select("_doc", "_tie", F.transform("lines", lambda x: F.struct(F.xxhash64(x).alias("a"), F.xxhash64(F.lit(1), x).alias("b"))).alias("h"))
     windows = F.transform(
-        F.sequence(F.lit(1), F.size("h") - (width - 1)),
+        F.sequence(F.lit(0), F.greatest(F.size("h") - width, F.lit(0))),
         lambda i: F.struct(
-            F.xxhash64(*[F.element_at("h", i + k)["a"] for k in range(width)]).alias("high"),
-            F.xxhash64(*[F.element_at("h", i + k)["b"] for k in range(width)]).alias("low"),
-            (i - 1).alias("line"),
+            F.xxhash64(*[F.get("h", i + k)["a"] for k in range(width)]).alias("high"),
+            F.xxhash64(*[F.get("h", i + k)["b"] for k in range(width)]).alias("low"),
+            F.least(i, F.size("h") - width).alias("line"),
         ),
     )
-    return hashed.where(F.size("h") >= width).select("_doc", "_tie", F.explode(windows).alias("w")).select("w.high", "w.low", "_doc", "_tie", "w.line")
+    return hashed.where(F.size("h") > 0).select("_doc", "_tie", F.explode(windows).alias("w")).select("w.high", "w.low", "_doc", "_tie", "w.line")
 
 
 @F.arrow_udf(T.StringType())
@@ -88,7 +91,7 @@ def drop_repeated_passages(documents: DataFrame, width: int = WIDTH) -> DataFram
     )
     # Of identical rows, all but one repeat every window.
     n = F.size(solid_lines("text"))
-    every = F.when(n >= width, F.sequence(F.lit(0), F.greatest(n - width, F.lit(0))))
+    every = F.when(n > 0, F.sequence(F.least(n - width, F.lit(0)), n - width))
     starts = F.when(F.col("_copy") > 1, every).otherwise(F.col("_starts"))
     joined = number_rows(placed).join(later, ["_doc", "_tie"], "left").withColumn("_starts", starts)
     covered = F.aggregate(

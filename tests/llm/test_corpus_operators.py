@@ -108,10 +108,20 @@ def test_repeated_passages(documents, texts):
         if 12 <= k < 20:
             first, last = t.split("\n")[0], t.split("\n")[-1]
             assert got[k].text == f"{first}\n{last}" and got[k].lines_removed == 4
+        elif k in (2, 8):
+            # Copies of the one line before them.
+            assert got[k].text == "" and got[k].lines_removed == 1
         else:
             assert got[k].text == t and got[k].lines_removed == 0
 
 
+def test_repeated_texts_of_one_or_two_lines(spark):
+    rows = [(1, "one"), (2, "\n one\n"), (3, "one\ntwo"), (4, "one\n\ntwo "), (5, "two"), (5, "two"), (6, "one\ntwo\nthree")]
+    got = line_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    left = Counter((r.doc_id, r.text.strip(), r.lines_removed) for r in got)
+    assert left == Counter([(1, "one", 0), (2, "", 1), (3, "one\ntwo", 0), (4, "", 2), (5, "two", 0), (5, "", 1), (6, "one\ntwo\nthree", 0)])
+
+
 def test_repeated_passages_of_rows_with_one_id_or_none(spark):
     a, b, c = ("\n".join(f"{name} {k}" for k in range(4)) for name in "abc")
     rows = [(1, a), (1, a), (2, b), (2, f"new\n{a}"), (None, c), (None, c), (None, f"{b}\nnew"), (None, None)]
