@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import bound_batches
-from . import chat_tree, decontamination, host_rules, line_dedup, ngram_join, piece_codec, quality_classifier, sharding, suffix_dedup, toxicity
+from . import chat_tree, decontamination, host_rules, line_dedup, ngram_join, page_text, periodic_runs, piece_codec, quality_classifier, sharding, suffix_dedup, toxicity, whitening
 from .labelled import fold, training_texts
 
 #: Labelled documents that a classifier is fitted on, at most.
@@ -123,3 +123,51 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         "d.n_spans",
         F.sha2("d.kept", 256).alias("kept_sha256"),
     )
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """The longest periodic run of each text, with digests of all its runs and of the text without their repetitions."""
+    found = documents.select("doc_id", periodic_runs.periodic_runs("text").alias("p"))
+    order = F.transform("p.runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("s"), (-r["period"]).alias("p")))
+    lines = F.transform("p.runs", lambda r: F.concat(F.array_join(F.array(r["start"], r["length"], r["period"]), ","), F.lit("\n")))
+    found = found.select("doc_id", "p", F.array_max(order).alias("top"), F.array_join(lines, "").alias("lines"))
+    return found.select(
+        "doc_id",
+        F.size("p.runs").cast("long").alias("n_runs"),
+        (-F.col("top.s")).alias("start"),
+        "top.length",
+        (-F.col("top.p")).alias("period"),
+        F.floor(1000 * F.col("top.length") / -F.col("top.p")).alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"),
+        F.sha2("p.collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along the four components with the largest variance, scaled to variance 1.
+
+    ``deviation`` is null where it does not fit a bigint.
+    """
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", whitening.whole_steps("embedding").alias("x")).where("x is not null")
+    model = whitening.fit(vectors)
+    columns = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], columns)
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    rows = vectors.select("vec_id", whitening.whiten("x", model).alias("w"))
+    return rows.select("vec_id", "w.deviation", F.posexplode("w.whitened").alias("k", "whitened")).select(
+        "vec_id",
+        (F.col("k") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(shares, F.col("k")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read(spark, data_dir, "pages")
+    text = page_text.page_text("html", page_text.common_words(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
