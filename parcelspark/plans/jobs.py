@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT
 from ..functions import crs
 from ..functions import geometry as G
+from ..operators.nearest_line import nearest_line
+from ..operators.relations import spatial_join
 from ..sources.layers import LAYERS, layer_report, read_layer, staged_layer
 from . import features as feat
 from . import frontage as fr
@@ -981,3 +983,24 @@ def route_distances(spark: SparkSession, layer_dir: str) -> DataFrame:
     url = spark.conf.get(ROUTER_CONF, None)
     router = HttpRouter(url) if url else None
     return build(_features(spark, layer_dir), _layer(spark, layer_dir, "pt_stops"), router)
+
+
+# ----------------------------------------------------------------- relations between layers
+
+
+def parcel_zone_relations(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """Every zone that a parcel lies in, contains, crosses or touches; parcels without a zone come once with nulls."""
+    zones = _layer(spark, layer_dir, "zones")
+    found = spatial_join(_features(spark, layer_dir), zones, "parcel_id", "zone_ufi", how="left")
+    return found.join(zones.select("zone_ufi", "zone_code"), "zone_ufi", "left").select("parcel_id", "zone_ufi", "zone_code", "relation")
+
+
+def nearest_road_access(spark: SparkSession, layer_dir: str, near_m: float = 20.0) -> DataFrame:
+    """The road nearest to each parcel, however far, and the number of roads within ``near_m`` metres."""
+    parcels, roads = _features(spark, layer_dir), _layer(spark, layer_dir, "roads")
+    found = nearest_line(parcels, roads, "parcel_id", "road_ufi", within_m=near_m)
+    named = found.join(roads.select("road_ufi", "road_name", fr.road_class(F.col("class_code")).alias("road_class")), "road_ufi")
+    return parcels.select("parcel_id").join(named, "parcel_id", "left").select(
+        "parcel_id", "road_ufi", "road_name", "road_class", F.col("distance").alias("distance_m"),
+        F.coalesce("lines_within", F.lit(0)).cast("bigint").alias(f"roads_within_{near_m:g}m"),
+    )

@@ -65,7 +65,6 @@ def transit_proximity(features: DataFrame, stops: DataFrame) -> DataFrame:
     """Per parcel: nearest train, tram, bus and any stop, with walking-distance flags."""
     st = (
         stops.filter(G.is_nonempty(F.col("geom")))
-        .dropDuplicates(["stop_id"])
         .withColumn("c", G.centroid(F.col("geom")))
         .select(F.col("mode").alias("label"), F.lit(None).cast("string").alias("name"),
                 F.col("c.x").alias("lon"), F.col("c.y").alias("lat"))

@@ -14,7 +14,9 @@ from parcelspark.sources.export import feature_json, write_feature_collection
 
 def test_materializing_again_replaces_the_tables(spark, data_dir, tmp_path):
     layers = str(tmp_path / "layers")
-    shutil.copytree(os.path.join(data_dir, "sf0.001"), layers)
+    os.mkdir(layers)
+    for file in glob.glob(os.path.join(data_dir, "sf0.001", "*.parquet")):
+        shutil.copyfile(file, os.path.join(layers, os.path.basename(file)))
     first = {r.layer: r.rows_written for r in jobs.materialize_layers(spark, layers).collect()}
     few = spark.read.parquet(os.path.join(data_dir, "sf0.001", "parcels.parquet")).limit(50)
     few.write.parquet(str(tmp_path / "few"))
