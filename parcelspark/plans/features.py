@@ -164,8 +164,13 @@ def geometric_features(assigned: DataFrame, params: Params = DEFAULT) -> DataFra
         "hull_area",
         "geom",
     )
-    plans = out.groupBy("plan_number").agg(F.count(F.lit(1)).alias("lots_in_plan"))
-    return out.join(plans, out["plan_number"].eqNullSafe(plans["plan_number"]), "left").drop(plans["plan_number"])
+    return with_plan_sizes(out, assigned.select(F.col("pc_planno").alias("plan_number")))
+
+
+def with_plan_sizes(features: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Add ``lots_in_plan``, the number of rows of ``parcels`` that share a row's ``plan_number``; NULL is a plan too."""
+    sizes = parcels.groupBy(F.col("plan_number").alias("plan")).agg(F.count(F.lit(1)).alias("lots_in_plan"))
+    return features.join(sizes, F.col("plan_number").eqNullSafe(F.col("plan")), "left").drop("plan")
 
 
 FEATURE_COLUMNS = (

@@ -23,36 +23,36 @@ def eligible(features: DataFrame, params: Params = DEFAULT) -> DataFrame:
     )
 
 
-def parcel_adjacency(features: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def parcel_adjacency(features: DataFrame, params: Params = DEFAULT, among: DataFrame | None = None) -> DataFrame:
     """One row per unordered pair of eligible parcels whose geometries intersect.
 
     ``parcel_1 < parcel_2`` as text. ``shared_boundary_m`` is the length of the
     intersection of the two boundaries (collinear overlaps within
-    ``boundary_eps``), to 2 dp; pairs meeting only at points have 0.
+    ``boundary_eps``), to 2 dp; pairs meeting only at points have 0. ``among``
+    holds parcel ids: only pairs with at least one of them are looked for.
     """
     e = eligible(features, params).select(
         "parcel_id", "zone_code", F.col("geom.bbox").alias("bbox"), kernels.flat_rings(F.col("geom")).alias("flat")
     )
-    left = e.select(
-        F.col("parcel_id").alias("parcel_1"),
-        F.col("zone_code").alias("zone_1"),
-        F.col("bbox").alias("bbox_1"),
-        F.col("flat").alias("flat_1"),
-    )
-    right = e.select(
-        F.col("parcel_id").alias("parcel_2"),
-        F.col("zone_code").alias("zone_2"),
-        F.col("bbox").alias("bbox_2"),
-        F.col("flat").alias("flat_2"),
-    )
-    cand = grid_pairs(left, right, "bbox_1", "bbox_2", pad=params.boundary_eps, base=params.grid_base_m).filter(
-        F.col("parcel_1") < F.col("parcel_2")
-    )
-    res = kernels.contact(
-        cand, ["parcel_1", "parcel_2", "zone_1", "zone_2"], "flat_1", "flat_2", eps=params.boundary_eps, interior=False
-    )
-    return res.filter("intersects").select(
-        "parcel_1", "parcel_2", "zone_1", "zone_2", F.round("shared_len", 2).alias("shared_boundary_m")
+    sought = F.lit(True)
+    if among is not None:
+        e = e.join(among.select("parcel_id", F.lit(True).alias("sought")), "parcel_id", "left")
+        sought = F.coalesce("sought", F.lit(False))
+    e = e.withColumn("sought", sought)
+    left = e.where("sought").select(*[F.col(c).alias(f"{c}_1") for c in ("parcel_id", "zone_code", "bbox", "flat")])
+    right = e.select(*[F.col(c).alias(f"{c}_2") for c in ("parcel_id", "zone_code", "bbox", "flat", "sought")])
+    first, second = F.col("parcel_id_1"), F.col("parcel_id_2")
+    # Two parcels that are both looked for meet twice.
+    cand = grid_pairs(left, right, "bbox_1", "bbox_2", pad=params.boundary_eps, base=params.grid_base_m)
+    cand = cand.filter((first < second) | ~F.col("sought_2"))
+    ids = ["parcel_id_1", "parcel_id_2", "zone_code_1", "zone_code_2"]
+    res = kernels.contact(cand, ids, "flat_1", "flat_2", eps=params.boundary_eps, interior=False).filter("intersects")
+    return res.select(
+        F.least(first, second).alias("parcel_1"),
+        F.greatest(first, second).alias("parcel_2"),
+        F.when(first < second, F.col("zone_code_1")).otherwise(F.col("zone_code_2")).alias("zone_1"),
+        F.when(first < second, F.col("zone_code_2")).otherwise(F.col("zone_code_1")).alias("zone_2"),
+        F.round("shared_len", 2).alias("shared_boundary_m"),
     )
 
 
