@@ -24,6 +24,8 @@ from . import proximity as prox
 from . import reports as rep
 from . import scoring as sc
 from . import topology as topo
+from .matching import disjoint_pairs
+from .sites import sites_by_lga
 from .stages import cached_stage, reset
 
 # ----------------------------------------------------------------- stages
@@ -1004,3 +1006,29 @@ def nearest_road_access(spark: SparkSession, layer_dir: str, near_m: float = 20.
         "parcel_id", "road_ufi", "road_name", "road_class", F.col("distance").alias("distance_m"),
         F.coalesce("lines_within", F.lit(0)).cast("bigint").alias(f"roads_within_{near_m:g}m"),
     )
+
+
+# ----------------------------------------------------------------- plans and scenarios
+
+
+def disjoint_consolidation_plan(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """The qualified pairs to merge, best first, so that no parcel is used twice."""
+    best_first = [-F.col("combined_score"), -F.col("shared_boundary_m")]
+    return disjoint_pairs(_pairs(spark, layer_dir), best_first).select(
+        "parcel_1", "parcel_2", "combined_score", "shared_boundary_m", "combined_area_sqm", "lga_name"
+    )
+
+
+def weight_scenarios(spark: SparkSession, layer_dir: str, scenarios: dict[str, dict[str, int]] = sc.SCENARIOS) -> DataFrame:
+    """Scores, tiers and ranks of all parcels under other policy weights."""
+    return sc.weight_scenarios(_scores(spark, layer_dir), scenarios)
+
+
+def map_filter_counts(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """How many candidates each combination of the map's filters shows."""
+    return rep.map_filter_counts(_candidates(spark, layer_dir))
+
+
+def site_growth_by_lga(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """Connected consolidation sites per local government area."""
+    return sites_by_lga(consolidation_site_components(spark, layer_dir), _candidates(spark, layer_dir))

@@ -289,3 +289,30 @@ def top_by(df: DataFrame, order: list[Column], n: int, pos: str = "position", of
 
 def geojson_ll(geom_ll: Column) -> Column:
     return G.to_geojson(geom_ll)
+
+
+FILTERS = ("zone_code", "suitability_tier", "lga_name")
+
+
+def map_filter_counts(cands: DataFrame) -> DataFrame:
+    """Candidates behind every combination of the map's filters; NULL means that a filter is not set.
+
+    A candidate without a value, or with an empty one, counts only where that filter is not set. Excluding growth
+    areas keeps those known not to lie in one. The candidates are counted once by their values, and all combinations
+    are added up from these counts.
+    """
+    values = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in FILTERS]
+    score = F.col("suitability_score")
+    counts = cands.select(*values, "is_growth_area_lga", "suitability_score").groupBy(*FILTERS, "is_growth_area_lga").agg(
+        F.count(F.lit(1)).alias("n"), F.min(score).alias("low"), F.max(score).alias("high")
+    )
+    excluded = F.when(~F.col("is_growth_area_lga"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    cube = counts.select(*FILTERS, "n", "low", "high", F.explode(excluded).alias("exclude_growth_areas"))
+    sets = [[c for k, c in enumerate(FILTERS) if on >> k & 1] + ["exclude_growth_areas"] for on in range(1 << len(FILTERS))]
+    cube = cube.groupingSets([[F.col(c) for c in s] for s in sets], *FILTERS, "exclude_growth_areas").agg(
+        F.sum("n").alias("parcel_count"), F.min("low").alias("min_score"), F.max("high").alias("max_score"),
+        *[F.grouping(c).alias(f"any_{c}") for c in FILTERS],
+    )
+    for c in FILTERS:
+        cube = cube.where((F.col(f"any_{c}") == 1) | F.col(c).isNotNull())
+    return cube.select(*FILTERS, "exclude_growth_areas", "parcel_count", "min_score", "max_score")

@@ -7,6 +7,8 @@ columns, the two subtotals and the total, so weights live in one place.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,6 +151,44 @@ def rank_by_score(scores: DataFrame, col: str = "suitability_score", out: str =
     return scores.join(F.broadcast(ranks), col, "left")
 
 
+#: Policy scenarios: the points that differ from the usual weights.
+SCENARIOS = {
+    "default": {},
+    "transit": {"pt_proximity": 40, "bus_proximity": 20},
+    "heritage": {"heritage_overlay": -100},
+}
+
+
+def weight_scenarios(scores: DataFrame, scenarios: dict[str, dict[str, int]] = SCENARIOS, params: Params = DEFAULT) -> DataFrame:
+    """Every parcel's score, tier and rank under other weights, and how they differ from those under ``params``.
+
+    ``scenarios`` names for each scenario the fields of ``Weights`` that it replaces; an unknown one is an error.
+    ``scores`` comes from ``score``. All scenarios are scored in one pass, and ranks follow from the number of parcels
+    with each score, a few hundred rows a scenario. ``rank_change`` is positive for a parcel that rises.
+    """
+
+    def total(weights: dict[str, int]) -> Column:
+        terms = [_term(cond, points) for _, cond, points in score_rules(replace(params, weights=replace(params.weights, **weights)))]
+        return sum(terms[1:], terms[0]).cast("int")
+
+    each = [F.struct(F.lit(name).alias("scenario"), total(weights).alias("suitability_score")) for name, weights in scenarios.items()]
+    rows = scores.select("parcel_id", F.col("suitability_score").alias("usual"), F.inline(F.array(*each)))
+
+    def ranks(counts: DataFrame, score_col: str, rank: str) -> DataFrame:
+        above = Window.partitionBy("scenario").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+        return counts.select("scenario", F.col("score").alias(score_col), (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).cast("int").alias(rank))
+
+    new = rows.groupBy("scenario", F.col("suitability_score").alias("score")).agg(F.count(F.lit(1)).alias("n"))
+    old = scores.groupBy(F.col("suitability_score").alias("score")).agg(F.count(F.lit(1)).alias("n")).withColumn("scenario", F.lit(""))
+    rows = rows.join(ranks(new, "suitability_score", "rank"), ["scenario", "suitability_score"])
+    rows = rows.join(ranks(old, "usual", "usual_rank").drop("scenario"), "usual")
+    new_tier = tier(F.col("suitability_score"))
+    return rows.select(
+        "scenario", "parcel_id", "suitability_score", new_tier.alias("suitability_tier"), "rank",
+        (F.col("usual_rank") - F.col("rank")).alias("rank_change"), (new_tier != tier(F.col("usual"))).alias("tier_changed"),
+    )
+
+
 CANDIDATE_COLUMNS = (
     "parcel_id", "plan_number", "lot_number", "zone_code", "zone_description", "lga_code", "lga_name",
     "centroid_lon", "centroid_lat", "area_sqm", "perimeter_m", "compactness_index", "aspect_ratio",
