@@ -14,6 +14,8 @@ Registered SQL functions:
 * ``ps_repair(wkt)`` -> WKT of the even-odd polygonal repair (valid input unchanged)
 * ``ps_overlay_area(a, b, op)`` -> area of 'intersection', 'union' or 'difference'
 * ``ps_union_all(geometrycollection_wkt)`` -> WKT of the union of the members
+* ``ps_covered_area(wkt, geometrycollection_wkt)`` -> area that at least one member covers
+* ``ps_merge(a, b, tolerance)`` -> WKT of the union, edges within the tolerance coinciding
 * ``ps_simplify(wkt, tolerance, preserve_topology)`` -> WKT
 * ``ps_polygon_count(wkt)`` -> number of polygon parts
 * ``ps_clip(wkt, box_wkt)`` -> WKT of the part inside the box
@@ -45,6 +47,8 @@ _FUNCTIONS = {
     "ps_repair": ("Repair", T.StringType()),
     "ps_overlay_area": ("OverlayArea", T.DoubleType()),
     "ps_union_all": ("UnionAll", T.StringType()),
+    "ps_covered_area": ("CoveredArea", T.DoubleType()),
+    "ps_merge": ("Merge", T.StringType()),
     "ps_simplify": ("Simplify", T.StringType()),
     "ps_polygon_count": ("PolygonCount", T.IntegerType()),
     "ps_clip": ("ClipToBox", T.StringType()),
@@ -133,6 +137,16 @@ def union_all(collection_wkt):
     return _f("ps_union_all", collection_wkt)
 
 
+def covered_area(wkt, collection_wkt):
+    return _f("ps_covered_area", wkt, collection_wkt)
+
+
+def merge(a, b, tolerance: float):
+    from pyspark.sql import functions as F
+
+    return _f("ps_merge", a, b, F.lit(float(tolerance)))
+
+
 def simplify(wkt, tolerance, preserve_topology: bool):
     """``tolerance`` may be a number or a double Column."""
     from pyspark.sql import Column

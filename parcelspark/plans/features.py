@@ -110,6 +110,20 @@ def _round(c: Column, dp: int) -> Column:
     return F.round(c, dp)
 
 
+def width_and_depth(area: Column, hull_area: Column, hull_perimeter: Column) -> tuple[Column, Column]:
+    """Sides of the rectangle with the hull's area and perimeter; NULL for shapes that fill little of their hull."""
+    q = hull_perimeter / 4.0
+    D0 = q * q - hull_area
+    D = F.when(F.abs(D0) <= F.lit(1e-9) * hull_area, F.lit(0.0)).otherwise(D0)
+    ok = (hull_area > 0) & (area / hull_area >= 0.6) & (D >= 0)
+    half = F.sqrt(F.greatest(D, F.lit(0.0)))
+    return F.when(ok, q - half), F.when(ok, q + half)
+
+
+def compactness(area: Column, perimeter: Column) -> Column:
+    return F.when(perimeter > 0, F.lit(4 * COMPACTNESS_PI) * area / (perimeter * perimeter))
+
+
 def geometric_features(assigned: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Shape measures and lot flags per assigned parcel (EPSG:3111 metres).
 
@@ -129,13 +143,9 @@ def geometric_features(assigned: DataFrame, params: Params = DEFAULT) -> DataFra
         .withColumn("__ll", crs.transform(F.col("geom"), 3111, 4326))
         .withColumn("ll_centroid", G.centroid(F.col("__ll")))
     )
-    H, q = F.col("hull_area"), F.col("hull_perimeter") / 4.0
-    D0 = q * q - H
-    D = F.when(F.abs(D0) <= F.lit(1e-9) * H, F.lit(0.0)).otherwise(D0)
-    ok = (H > 0) & (F.col("A") / H >= 0.6) & (D >= 0)
-    df = df.withColumn("width", F.when(ok, q - F.sqrt(F.greatest(D, F.lit(0.0))))).withColumn(
-        "depth", F.when(ok, q + F.sqrt(F.greatest(D, F.lit(0.0))))
-    )
+    H = F.col("hull_area")
+    width, depth = width_and_depth(F.col("A"), H, F.col("hull_perimeter"))
+    df = df.withColumn("width", width).withColumn("depth", depth)
     w, d, Acol, Pcol = F.col("width"), F.col("depth"), F.col("A"), F.col("P")
     out = df.select(
         F.col("parcel_pfi").alias("parcel_id"),
@@ -149,7 +159,7 @@ def geometric_features(assigned: DataFrame, params: Params = DEFAULT) -> DataFra
         _round(F.when(H > 0, Acol / H), 4).alias("hull_efficiency"),
         _round(w, 2).alias("est_width_m"),
         _round(d, 2).alias("est_depth_m"),
-        _round(F.when(Pcol > 0, F.lit(4 * COMPACTNESS_PI) * Acol / (Pcol * Pcol)), 4).alias("compactness_index"),
+        _round(compactness(Acol, Pcol), 4).alias("compactness_index"),
         _round(F.when(d > 0, w / d), 4).alias("aspect_ratio"),
         _round(F.when(w > 0, d / w), 4).alias("elongation_index"),
         _round(F.col("ll_centroid.x"), 6).alias("centroid_lon"),

@@ -1032,3 +1032,17 @@ def map_filter_counts(spark: SparkSession, layer_dir: str) -> DataFrame:
 def site_growth_by_lga(spark: SparkSession, layer_dir: str) -> DataFrame:
     """Connected consolidation sites per local government area."""
     return sites_by_lga(consolidation_site_components(spark, layer_dir), _candidates(spark, layer_dir))
+
+
+def overlay_coverage_share(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """The share of each parcel that heritage, flood, environmental and vegetation overlays cover."""
+    from .polygons import overlay_coverage
+
+    return overlay_coverage(_overlay_join(spark, layer_dir), _features(spark, layer_dir), _layer(spark, layer_dir, "overlays"))
+
+
+def merged_site_shapes(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """Area, outline, width and compactness of the site that each qualified pair would form."""
+    from .polygons import merged_sites
+
+    return merged_sites(_pairs(spark, layer_dir), _features(spark, layer_dir))

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from ..functions import crs
 from ..functions import geometry as G
-from ..operators import jts
+from ..operators import jts, kernels
+from ..session import cut_lineage
+from .features import compactness, width_and_depth
+
+#: Overlay families: the codes that begin like this (case-sensitive).
+FAMILIES = {"heritage": ("HO",), "flood": ("LSIO", "SBO"), "environmental": ("ESO",), "vegetation": ("VPO",)}
 
 
 def _measured(df: DataFrame, wkt_col: str, prefix: str) -> DataFrame:
@@ -71,6 +76,51 @@ def overlay_intersection_areas(joined: DataFrame, features: DataFrame, overlays:
     return x.withColumn("overlap_share", F.when(parcel_area > 0, F.col("intersection_area") / parcel_area))
 
 
+def overlay_coverage(joined: DataFrame, features: DataFrame, overlays: DataFrame, least_sqm: float = 0.01) -> DataFrame:
+    """Per parcel and overlay family: the area that at least one overlay of the family covers, and its share.
+
+    ``joined`` holds the pairs that meet (parcel_id, overlay_ufi, overlay_code). Land under several overlays counts
+    once. Less than ``least_sqm`` is no cover.
+    """
+    jts.register(joined.sparkSession)
+    code, family = F.col("overlay_code"), F.lit(None).cast("string")
+    for name, starts in FAMILIES.items():
+        for start in starts:
+            family = F.when(code.startswith(start), name).otherwise(family)
+    pairs = joined.select("parcel_id", "overlay_ufi", family.alias("family")).where("family is not null")
+    shapes = overlays.where(G.is_nonempty(F.col("geom"))).select("overlay_ufi", G.to_wkt(F.col("geom")).alias("wkt"))
+    # An overlay that was entered twice is one shape of the set.
+    sets = pairs.join(shapes, "overlay_ufi").groupBy("parcel_id", "family").agg(F.collect_set("wkt").alias("wkts"))
+    cover = F.concat(F.lit("GEOMETRYCOLLECTION ("), F.array_join("wkts", ", "), F.lit(")"))
+    areas = sets.join(features.select("parcel_id", G.to_wkt(F.col("geom")).alias("wkt")), "parcel_id").select(
+        "parcel_id", "family", jts.covered_area(F.col("wkt"), cover).alias("covered_sqm"), F.call_function("ps_measure", jts.repair(F.col("wkt")), F.lit("area")).alias("area")
+    )
+    # Written first, as a filter on the area would otherwise work it out twice.
+    areas = cut_lineage(areas, "overlay-cover").where(F.col("covered_sqm") >= least_sqm)
+    return areas.select("parcel_id", "family", "covered_sqm", F.least(F.col("covered_sqm") / F.col("area"), F.lit(1.0)).alias("covered_share"))
+
+
+def merged_sites(pairs: DataFrame, features: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """The shape of the site that each pair of parcels makes up, and whether it cures a small or a narrow lot."""
+    jts.register(pairs.sparkSession)
+    lots = features.select("parcel_id", G.to_wkt(F.col("geom")).alias("wkt"), "below_min_area_500", "below_frontage_15m")
+    both = pairs.select("parcel_1", "parcel_2")
+    for k in (1, 2):
+        both = both.join(lots.select(*[F.col(c).alias(f"{c}_{k}") for c in lots.columns]).withColumnRenamed(f"parcel_id_{k}", f"parcel_{k}"), f"parcel_{k}")
+    small, narrow = (F.col(f"{c}_1") | F.col(f"{c}_2") for c in ("below_min_area_500", "below_frontage_15m"))
+    sites = both.select("parcel_1", "parcel_2", small.alias("small"), narrow.alias("narrow"), jts.merge(F.col("wkt_1"), F.col("wkt_2"), tolerance).alias("wkt"))
+    sites = G.with_geometry(cut_lineage(sites, "merged-sites"), "wkt", "geom", 3111).drop("wkt")
+    sites = sites.select("*", G.area(F.col("geom")).alias("a"), G.perimeter(F.col("geom")).alias("p"), kernels.flat_rings(F.col("geom")).alias("flat")).drop("geom")
+    sites = kernels.hull_measures(sites, "flat")
+    width, _ = width_and_depth(F.col("a"), F.col("hull_area"), F.col("hull_perimeter"))
+    return sites.select(
+        "parcel_1", "parcel_2",
+        F.col("a").alias("site_area_sqm"), F.col("p").alias("site_perimeter_m"), width.alias("site_width_m"), compactness(F.col("a"), F.col("p")).alias("compactness_index"),
+        F.coalesce(F.col("small") & (F.col("a") >= 500), F.lit(False)).alias("cures_area"),
+        F.coalesce(F.col("narrow") & (width >= 15), F.lit(False)).alias("cures_width"),
+    )
+
+
 def dissolve(df: DataFrame, key: str, cell_m: float = 2000.0) -> DataFrame:
     """Union of the (repaired) polygons of each ``key`` group, in two phases.
 

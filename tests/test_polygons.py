@@ -97,3 +97,35 @@ def test_tile_encoding_round_trip(spark):
     ring = feat["rings"][0]
     area = sum(ring[i][0] * ring[i + 1][1] - ring[i + 1][0] * ring[i][1] for i in range(len(ring) - 1)) / 2
     assert area == 10000  # exterior ring has positive area in tile coordinates
+
+
+def test_a_star_keeps_only_its_points(spark):
+    """The middle of a five-pointed star lies inside its outline twice, so it is not part of the shape."""
+    corner = [(50 + 10 * math.sin(4 * math.pi * (k % 5) / 5), 50 + 10 * math.cos(4 * math.pi * (k % 5) / 5)) for k in range(6)]
+    star = _layer(spark, [(1, f"POLYGON (({', '.join(f'{x} {y}' for x, y in corner)}))")], "ufi bigint, geometry string")
+    out = polygons.repair_layer(star).first()
+    inner = math.cos(2 * math.pi / 5) / math.cos(math.pi / 5)
+    tips = 500 * inner * math.sin(math.pi / 5) * (1 - inner * math.cos(math.pi / 5))
+    assert (out.was_valid, out.repaired_parts) == (False, 5) and out.repaired_area == pytest.approx(tips)
+
+
+def test_overlay_cover_counts_land_once(spark):
+    lots = _layer(spark, [("a", box(0, 0, 10, 10)), ("b", box(20, 0, 30, 10))], "parcel_id string, geometry string")
+    rows = [(1, box(0, 0, 6, 10)), (2, box(4, 0, 8, 10)), (3, box(4, 0, 8, 10)), (4, box(10, 0, 20, 10)), (5, box(-9, -9, 99, 99))]
+    overlays = _layer(spark, rows, "overlay_ufi bigint, geometry string")
+    joined = [("a", 1, "HO1"), ("a", 2, "HO2"), ("a", 3, "HO3"), ("a", 4, "LSIO"), ("b", 4, "SBO"), ("b", 5, "VPO1"), ("b", 5, "DDO1"), ("b", 1, None)]
+    joined = spark.createDataFrame(joined, "parcel_id string, overlay_ufi bigint, overlay_code string")
+    found = {(r.parcel_id, r.family): (r.covered_sqm, r.covered_share) for r in polygons.overlay_coverage(joined, lots, overlays).collect()}
+    assert found == {("a", "heritage"): (pytest.approx(80), pytest.approx(0.8)), ("b", "vegetation"): (pytest.approx(100), 1.0)}
+
+
+def test_merged_sites_leave_no_seam(spark):
+    rows = [("a", box(0, 0, 10, 40), True, True), ("b", box(10 + 4e-7, 0, 20, 40), True, True), ("c", box(0, 40, 10, 50), False, False)]
+    lots = _layer(spark, rows, "parcel_id string, geometry string, below_min_area_500 boolean, below_frontage_15m boolean")
+    pairs = spark.createDataFrame([("a", "b"), ("a", "c")], "parcel_1 string, parcel_2 string")
+    found = {r.parcel_2: r for r in polygons.merged_sites(pairs, lots).collect()}
+    b, c = found["b"], found["c"]
+    assert (b.site_area_sqm, b.site_perimeter_m, b.site_width_m) == (pytest.approx(800), pytest.approx(120), pytest.approx(20))
+    assert b.cures_area and b.cures_width
+    assert (c.site_area_sqm, c.site_perimeter_m, c.site_width_m) == (pytest.approx(500), pytest.approx(120), pytest.approx(10))
+    assert c.cures_area == (c.site_area_sqm >= 500) and not c.cures_width
