@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
+from .places import keeps_columns
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -94,6 +95,7 @@ def host_rates(judged: DataFrame) -> DataFrame:
     return hosts.join(F.broadcast(prior)).select("host", "n", "failures", rate.alias("rate"))
 
 
+@keeps_columns
 def apply_host_rules(documents: DataFrame, host: str = "source", limit: float = HOST_LIMIT) -> DataFrame:
     """Add ``MEASURES``, ``base_failed``, ``host_rate`` and ``kept`` to every document.
 
@@ -106,9 +108,9 @@ def apply_host_rules(documents: DataFrame, host: str = "source", limit: float =
     judged = measure(documents.select(*[documents[c] for c in kept], "text")).withColumn("base_failed", fails_rules()).drop("text")
     judged = cut_lineage(judged, "measures")
     same = F.coalesce(F.col(host).cast("string"), F.lit(""))
-    rates = host_rates(judged.select(same.alias("host"), F.col("base_failed").alias("failed"))).select(F.struct("host", "rate").alias("of"))
-    return judged.join(rates, same == F.col("of.host"), "left").select(
+    rates = host_rates(judged.select(same.alias("host"), F.col("base_failed").alias("failed"))).select(F.struct("host", "rate").alias("_of"))
+    return judged.join(rates, same == F.col("_of.host"), "left").select(
         *[judged[c] for c in judged.columns],
-        F.col("of.rate").alias("host_rate"),
-        (~F.col("base_failed") & (F.col("of.rate") <= limit)).alias("kept"),
+        F.col("_of.rate").alias("host_rate"),
+        (~F.col("base_failed") & (F.col("_of.rate") <= limit)).alias("kept"),
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import bound_batches
-from .places import number_rows, place_rows
+from .places import keeps_columns, number_rows, place_rows
 
 WIDTH = 3
 
@@ -71,6 +71,7 @@ def _without(arrays: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[
 _without = _without.asNondeterministic()
 
 
+@keeps_columns
 def drop_repeated_passages(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     """Documents without the passages that occurred earlier; ``lines_removed`` counts the lines that went.
 

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Words remembered at once, in each of two generations.
-REMEMBERED = 200_000
+#: Words remembered at once, in each of two generations, and pairs of tokens. Every worker has its own, about 50 MB.
+REMEMBERED = 60_000
+REMEMBERED_PAIRS = 150_000
 
 
 class PieceCodec:
@@ -98,7 +99,7 @@ class PieceCodec:
 
     def _hold(self, left: str, right: str) -> bool:
         """Whether two neighbouring tokens stay as they are when their text is merged again."""
-        if len(self._together) > 500_000:
+        if len(self._together) > REMEMBERED_PAIRS:
             self._together.clear()
         known = self._together[left, right] = self.merge(left + right) == [left, right]
         return known

@@ -6,10 +6,29 @@ that place, and they are numbered.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LAST = (1 << 63) - 1
+#: Columns that operators add while they work.
+WORKING = ("_doc", "_tie", "_copy", "_starts", "_spans", "_of")
+
+
+def keeps_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator on documents use its working columns although the caller has columns of these names."""
+
+    @wraps(operator)
+    def run(documents: DataFrame, *args, **kwargs) -> DataFrame:
+        aside = {c: f"{c} given" for c in documents.columns if c.lower() in WORKING}
+        if not aside:
+            return operator(documents, *args, **kwargs)
+        done = operator(documents.withColumnsRenamed(aside), *args, **kwargs)
+        return done.withColumnsRenamed({held: name for name, held in aside.items()})
+
+    return run
 
 
 def place_rows(documents: DataFrame) -> DataFrame:

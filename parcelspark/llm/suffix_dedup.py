@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from ..session import Scratch, bound_batches
 from .blocks import Spans, blocks, grams, hashes
-from .places import number_rows, place_rows
+from .places import keeps_columns, number_rows, place_rows
 
 LENGTH = 100
 ANCHOR = 32
@@ -297,6 +297,7 @@ def cut_spans(arrays: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
         yield pa.array(out, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
 
+@keeps_columns
 def drop_repeated_strings(documents: DataFrame, column: str = "deduplicated") -> DataFrame:
     """Add what is left of each text (``kept``, as bytes), ``n_removed`` bytes and ``n_spans`` runs of them.
 

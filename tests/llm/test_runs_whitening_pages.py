@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parcelspark.llm import jobs, page_text, periodic_runs, whitening
+from parcelspark.llm import host_rules, jobs, line_dedup, page_text, periodic_runs, suffix_dedup, whitening
 
 
 def runs_at_every_lag(words):
@@ -150,3 +150,17 @@ def test_pages_of_a_table(spark):
     assert [tuple(r) for r in got[:4]] == [("", 0), ("", 0), ("Hello there", 11), ("Hello there", 11)]
     assert got[4][1] == 7 * 100_000 - 2
     assert page_text.common_words(pages.limit(0)) == frozenset()
+
+
+def test_callers_columns_survive_operators_that_work_with_the_same_names(spark):
+    passage = "\n".join(f"This made-up line number {i} is long enough to be found again in another text." for i in range(4))
+    rows = [(1, passage, "kept", 7, "a.org", 3), (2, f"New.\n{passage}", "too", 8, "b.org", 4)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, _doc string, _TIE int, source string, _of int")
+    for done in (line_dedup.drop_repeated_passages(documents), suffix_dedup.drop_repeated_strings(documents, "found"), host_rules.apply_host_rules(documents)):
+        assert [tuple(r) for r in done.orderBy("doc_id").select("_doc", "_TIE", "_of").collect()] == [("kept", 7, 3), ("too", 8, 4)]
+    assert [r.text for r in line_dedup.drop_repeated_passages(documents).orderBy("doc_id").collect()] == [passage, "New."]
+
+
+@pytest.mark.parametrize("operator", [line_dedup.drop_repeated_passages, lambda d: suffix_dedup.drop_repeated_strings(d, "found"), host_rules.apply_host_rules])
+def test_operators_accept_an_empty_table(spark, operator):
+    assert operator(spark.createDataFrame([], "doc_id bigint, text string, source string")).count() == 0
