@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Words remembered at once, in each of two generations, and pairs of tokens. Every worker has its own, about 50 MB.
-REMEMBERED = 60_000
-REMEMBERED_PAIRS = 150_000
+#: Words remembered at once, in each of two generations, and pairs of tokens. Every worker has its own, about 100 MB.
+REMEMBERED = 120_000
+REMEMBERED_PAIRS = 300_000
 
 
 class PieceCodec:
