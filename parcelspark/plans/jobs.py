@@ -8,6 +8,8 @@ them; every job still runs over the whole layers.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -368,17 +370,7 @@ def filter_candidates(
     exclude_growth_areas: bool = True,
 ) -> DataFrame:
     """Candidates matching the map filters; empty strings and lists mean no filter."""
-    c = _candidates(spark, layer_dir)
-    if zone:
-        c = c.filter(F.col("zone_code") == zone)
-    if tiers:
-        c = c.filter(F.col("suitability_tier").isin(*tiers))
-    if lga:
-        c = c.filter(F.col("lga_name") == lga)
-    if min_score is not None:
-        c = c.filter(F.col("suitability_score") >= min_score)
-    if exclude_growth_areas:
-        c = c.filter(F.col("is_growth_area_lga") == F.lit(False))
+    c = rep.MapFilter(zone, tiers, lga, min_score, exclude_growth_areas).apply(_candidates(spark, layer_dir))
     return c.select("parcel_id", "zone_code", "lga_name", "is_growth_area_lga", "suitability_score",
                     "suitability_tier", "rank")
 
@@ -393,24 +385,26 @@ def parcel_detail(spark: SparkSession, layer_dir: str, parcel_id: str = "1000000
     )
 
 
-def top_candidates(spark: SparkSession, layer_dir: str, limit: int = 500) -> DataFrame:
-    """The highest-scoring flat candidates, ties by parcel id."""
-    out = rep.top_by(_flat(spark, layer_dir), [F.col("suitability_score").desc(), F.col("parcel_id")], limit)
+def top_candidates(spark: SparkSession, layer_dir: str, limit: int = 500, shown: rep.MapFilter = rep.NO_FILTER) -> DataFrame:
+    """The highest-scoring flat candidates that the map's filters show, ties by parcel id."""
+    out = rep.top_by(shown.apply(_flat(spark, layer_dir)), [F.col("suitability_score").desc(), F.col("parcel_id")], limit)
     return out.select("position", "parcel_id", "zone_code", "lga_name", "area_sqm", "suitability_score",
                       "suitability_tier", "rank")
 
 
-def list_parcels_page(spark: SparkSession, layer_dir: str, limit: int = 1000, offset: int = 0) -> DataFrame:
-    """One page of flat candidates in descending score order."""
+def list_parcels_page(
+    spark: SparkSession, layer_dir: str, limit: int = 1000, offset: int = 0, shown: rep.MapFilter = rep.NO_FILTER
+) -> DataFrame:
+    """One page of the flat candidates that the map's filters show, in descending score order."""
     out = rep.top_by(
-        _flat(spark, layer_dir), [F.col("suitability_score").desc(), F.col("parcel_id")], limit, offset=offset
+        shown.apply(_flat(spark, layer_dir)), [F.col("suitability_score").desc(), F.col("parcel_id")], limit, offset=offset
     )
     return out.select("position", "parcel_id", "zone_code", "suitability_score", "suitability_tier")
 
 
-def top_pairs(spark: SparkSession, layer_dir: str, min_combined_score: int = 100, limit: int = 100) -> DataFrame:
-    """The best qualified pairs at or above a combined score."""
-    p = _pairs(spark, layer_dir).filter(F.col("combined_score") >= min_combined_score)
+def top_pairs(spark: SparkSession, layer_dir: str, min_combined_score: int = 100, limit: int = 100, lga: str = "") -> DataFrame:
+    """The best qualified pairs at or above a combined score, of one local government area if it is named."""
+    p = rep.MapFilter(lga=lga).apply(_pairs(spark, layer_dir).filter(F.col("combined_score") >= min_combined_score))
     out = rep.top_by(p, [F.col("combined_score").desc(), F.col("parcel_1"), F.col("parcel_2")], limit)
     return out.select("position", "parcel_1", "parcel_2", "shared_boundary_m", "score_1", "score_2",
                       "combined_score", "zone_1", "lga_name", "combined_area_sqm")
@@ -813,28 +807,37 @@ def _export_dir(spark, layer_dir, name):
     return stage_location(spark, layer_dir, f"exports/{name}")
 
 
-def export_candidates_geojson(spark: SparkSession, layer_dir: str, limit: int = 200000) -> DataFrame:
+def _label(*settings: object) -> str:
+    """A short name for some settings, so that results of different ones are kept apart."""
+    return hashlib.sha1(repr(settings).encode()).hexdigest()[:12]
+
+
+def export_candidates_geojson(
+    spark: SparkSession, layer_dir: str, limit: int = 200000, shown: rep.MapFilter = rep.NO_FILTER
+) -> DataFrame:
     """The highest-scoring candidates as one GeoJSON FeatureCollection file; returns the exported rows."""
     from ..sources.export import feature_json, write_feature_collection
 
-    flat = _flat(spark, layer_dir).filter(F.col("geometry_wkt").isNotNull())
+    flat = shown.apply(_flat(spark, layer_dir)).filter(F.col("geometry_wkt").isNotNull())
     top = rep.top_by(flat, [F.col("suitability_score").desc(), F.col("parcel_id")], limit, pos="feature_order")
     top = top.withColumn("feature", feature_json(G.to_geojson(F.col("geom_ll")), list(sc.CANDIDATE_COLUMNS)))
-    top = cached_stage(spark, layer_dir, "export_geojson_rows", lambda: top)
+    top = cached_stage(spark, layer_dir, f"export_geojson_rows_{_label(limit, shown)}", lambda: top)
     write_feature_collection(top, "feature_order", "feature", _export_dir(spark, layer_dir, "candidates_geojson"))
     return top.select("feature_order", "parcel_id", "suitability_score", "suitability_tier")
 
 
-def export_candidates_ndjson(spark: SparkSession, layer_dir: str, limit: int = 200000) -> DataFrame:
+def export_candidates_ndjson(
+    spark: SparkSession, layer_dir: str, limit: int = 200000, shown: rep.MapFilter = rep.NO_FILTER
+) -> DataFrame:
     """Candidates as newline-delimited GeoJSON features, Tier 1 first, up to the limit; returns the lines."""
     from ..config import TIER_ORDER
     from ..sources.export import feature_json, write_ndjson
 
-    flat = _flat(spark, layer_dir).filter(F.col("geometry_wkt").isNotNull())
+    flat = shown.apply(_flat(spark, layer_dir)).filter(F.col("geometry_wkt").isNotNull())
     tier_idx = F.array_position(F.array(*[F.lit(t) for t in TIER_ORDER]), F.col("suitability_tier"))
     top = rep.top_by(flat.withColumn("__tier", tier_idx), [F.col("__tier"), F.col("parcel_id")], limit, pos="line_number")
     top = top.withColumn("feature", feature_json(G.to_geojson(F.col("geom_ll")), list(sc.CANDIDATE_COLUMNS)))
-    top = cached_stage(spark, layer_dir, "export_ndjson_rows", lambda: top)
+    top = cached_stage(spark, layer_dir, f"export_ndjson_rows_{_label(limit, shown)}", lambda: top)
     write_ndjson(top.orderBy("line_number"), "feature", _export_dir(spark, layer_dir, "candidates_ndjson"))
     return top.select("line_number", "parcel_id", "suitability_tier")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -291,6 +293,35 @@ def geojson_ll(geom_ll: Column) -> Column:
     return G.to_geojson(geom_ll)
 
 
+@dataclass(frozen=True)
+class MapFilter:
+    """The map's filters, all of which must hold; one that is left empty is not set.
+
+    Text is compared exactly. Excluding growth areas keeps only parcels known not to lie in one.
+    """
+
+    zone: str = ""
+    tiers: tuple[str, ...] = ()
+    lga: str = ""
+    min_score: int | None = None
+    exclude_growth_areas: bool = False
+
+    def apply(self, cands: DataFrame) -> DataFrame:
+        if self.zone:
+            cands = cands.where(F.col("zone_code") == self.zone)
+        if self.tiers:
+            cands = cands.where(F.col("suitability_tier").isin(*self.tiers))
+        if self.lga:
+            cands = cands.where(F.col("lga_name") == self.lga)
+        if self.min_score is not None:
+            cands = cands.where(F.col("suitability_score") >= self.min_score)
+        if self.exclude_growth_areas:
+            cands = cands.where(~F.col("is_growth_area_lga"))
+        return cands
+
+
+NO_FILTER = MapFilter()
+
 FILTERS = ("zone_code", "suitability_tier", "lga_name")
 
 

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from parcelspark.plans import matching, reports, sites
+from parcelspark.plans import jobs, matching, reports, sites
 from parcelspark.plans import scoring as sc
 
 from .test_scoring import SCHEMA
@@ -77,3 +77,22 @@ def test_sites_by_area_name(spark):
                                   "parcel_id string, lga_name string, area_sqm double, suitability_score int")
     found = {r.lga_name: tuple(r)[1:] for r in sites.sites_by_lga(sites.site_components(pairs, cands), cands).collect()}
     assert found == {"HUME": (1, 3, 3, 60.0, 180, 60.0), None: (1, 2, 2, 3.0, 85, 42.5)}
+
+
+@pytest.mark.parametrize(
+    ("shown", "ids"),
+    [({}, "abcde"), ({"zone": "GRZ1"}, "ab"), ({"tiers": ("T1", "T2")}, "abd"), ({"lga": "HUME"}, "ac"), ({"min_score": 0}, "abc"),
+     ({"exclude_growth_areas": True}, "bd"), ({"zone": "GRZ1", "min_score": 5, "tiers": ("T1",)}, "a")],
+)
+def test_map_filter(spark, shown, ids):
+    rows = [("a", "GRZ1", "T1", "HUME", True, 9), ("b", "GRZ1", "T2", "KNOX", False, 0), ("c", "GRZ1 ", "T3", "HUME", None, 4), ("d", "MUZ", "T1", "", False, -5), ("e", None, "T3", None, None, None)]
+    cands = spark.createDataFrame(rows, "parcel_id string, zone_code string, suitability_tier string, lga_name string, is_growth_area_lga boolean, suitability_score int")
+    assert "".join(sorted(r.parcel_id for r in reports.MapFilter(**shown).apply(cands).collect())) == ids
+
+
+def test_lists_and_exports_follow_the_filters(spark, data_dir):
+    layers, shown = f"{data_dir}/sf0.001", reports.MapFilter(zone="GRZ1", min_score=40)
+    wanted = jobs.filter_candidates(spark, layers, tiers=(), min_score=40, exclude_growth_areas=False).count()
+    assert 0 < wanted < jobs.top_candidates(spark, layers, 10_000).count()
+    for job in (jobs.top_candidates, jobs.list_parcels_page, jobs.export_candidates_geojson, jobs.export_candidates_ndjson):
+        assert job(spark, layers, shown=shown).count() == wanted
