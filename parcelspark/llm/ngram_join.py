@@ -17,9 +17,15 @@ Two refinements keep this exact while no key gathers unrelated documents:
   order common to all, as many as ensures that overlapping sets share one.
 
 Documents that meet under a key are compared with the one of them that shares most keys: first by the distance of short sketches, of
-about a bit per shingle, and if that allows a link, on their full texts. Keys whose documents are
-not in one component after that are compared again, document by document across components, so no link between
-different texts is lost. Equal sets are found by their hash and never compared.
+about a bit per shingle, and if that allows a link, on their full texts. Equal sets are found by their hash and never
+compared.
+
+Keys whose documents are not in one component after that may hide links between the components. To compare all their
+documents would take the square of a large group of copies that fall just short of linking. What tells such copies
+apart is what each of them changed: shingles that only a few open documents have. Two documents either share such
+a scarce shingle, and are then found by it, or all scarce shingles of both are differences. The second kind of pair is
+compared only if these differences, and those that the numbers of other shingles imply, still allow a link. So no
+link between different texts is lost.
 """
 
 from __future__ import annotations
@@ -43,8 +49,8 @@ FREQUENT = 0.005
 FREQUENT_KEPT = 200_000
 #: Parts of a sketch per shingle of its band's largest documents: enough for more filled parts than differences.
 PARTS = 0.32
-#: How many documents of a key are compared with all others of it before components are compared in full.
-HUBS = 4
+#: A shingle is scarce if at most so many open documents have it. The number affects speed, never results.
+SCARCE = 8
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -203,6 +209,62 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _runs(value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal numbers begin, and their lengths."""
+    head = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]])) if len(value) else np.zeros(0, np.int64)
+    return head, np.diff(np.append(head, len(value)))
+
+
+def _open_shingles(frequent: np.ndarray):
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """(shingle, id, part) of each document; a shingle that too many of a batch have gives one row without an id."""
+        for batch in batches:
+            ids, parts = batch["doc_id"].to_numpy(), batch["part"].to_numpy()
+            found = [np.zeros((2, 0), np.int64)]
+            for first, value, bounds in shingle_sets(batch["text"]):
+                row = first + np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+                found.append(np.stack([value.view(np.int64), row])[:, ~np.isin(value, frequent)])
+            value, row = np.concatenate(found, axis=1)
+            order = np.argsort(value, kind="stable")
+            value, row = value[order], row[order]
+            head, length = _runs(value)
+            common = np.repeat(length > SCARCE, length)
+            keep = ~common
+            keep[head] = True
+            value, row, common = value[keep], row[keep], common[keep]
+            yield pa.record_batch([pa.array(value), pa.array(ids[row], mask=common), pa.array(parts[row])], ["shingle", "id", "part"])
+
+    return emit
+
+
+def _share_scarce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by shingle and id: (a, b, scarce) with the scarce shingles that documents of two components
+    share here, and (a, null, scarce) with those that a document has."""
+
+    def found(rows: np.ndarray) -> pa.RecordBatch:
+        value, own, part, common = rows
+        head, length = _runs(value)
+        value, own, part = rows[:3, np.repeat((length <= SCARCE) & (common[head] == 0), length)]
+        pairs = [np.zeros((0, 2), np.int64)]
+        for lag in range(1, SCARCE):
+            at = np.flatnonzero((value[lag:] == value[:-lag]) & (part[lag:] != part[:-lag]))
+            pairs.append(np.sort(np.column_stack([own[at], own[at + lag]]), axis=1))
+        pair, both = np.unique(np.concatenate(pairs), axis=0, return_counts=True)
+        ids, alone = np.unique(own, return_counts=True)
+        b = pa.concat_arrays([pa.array(pair[:, 1]), pa.nulls(len(ids), pa.int64())])
+        return pa.record_batch([pa.array(np.concatenate([pair[:, 0], ids])), b, pa.array(np.concatenate([both, alone]).astype(np.int64))], ["a", "b", "scarce"])
+
+    held = np.zeros((4, 0), np.int64)
+    for batch in batches:
+        columns = [batch["shingle"], batch["id"].fill_null(0), batch["part"], batch["id"].is_null().cast(pa.int64())]
+        rows = np.concatenate([held, np.stack([c.to_numpy(zero_copy_only=False) for c in columns])], axis=1)
+        # The last shingle may go on in the next batch. More rows of it than make it common need not be kept.
+        last = int(np.searchsorted(rows[0], rows[0, -1])) if rows.shape[1] else 0
+        held = rows[:, last : last + SCARCE + 1]
+        yield found(rows[:, :last])
+    yield found(held)
+
+
 @F.arrow_udf(T.BooleanType())
 def _near(arrays: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
     """Whether two sketches are no further apart than linked sets of these sizes can be."""
@@ -269,7 +331,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs of ``a`` and ``b`` that link, by their texts."""
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        own = stands.where("sketch is not null").groupBy("doc_id", "n_shingles").agg(F.first("sketch").alias("sketch"))
+        own = stands.where("sketch is not null")
         for side in "ab":
             pairs = pairs.join(own.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"{side}_size"), F.col("sketch").alias(f"{side}_sketch")), side)
         pairs = scratch.save(pairs.where(_near("a_sketch", "b_sketch", "a_size", "b_size")).select("a", "b").distinct())
@@ -282,25 +344,52 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         scratch.drop(texts)
         return links
 
-    # The document that shares most of its keys is nearest to the others: an original rather than an edited copy.
-    weight = members.groupBy("id").agg(F.count(F.lit(1)).alias("order"))
-    still_open = members.join(weight, "id").withColumn("part", F.col("id"))
-    links, nearby = None, in_reach("size", "hub.size") & (F.col("part") != F.col("hub.part"))
-    for turn in range(HUBS):
-        # Then others take their turn, by a hash, under the keys that still join several components.
-        order = F.col("order") if turn == 0 else F.xxhash64("id", F.lit(turn))
-        hub = still_open.groupBy("key").agg(F.max(F.struct(order.alias("order"), "id", "size", "part")).alias("hub"))
-        found = verified(still_open.join(hub, "key").where(nearby).select(F.col("hub.id").alias("a"), F.col("id").alias("b")))
+    nearby = in_reach("size", "hub.size") & (F.col("part") != F.col("hub.part"))
+
+    def meet_hubs(links: DataFrame | None, members: DataFrame, order: Column) -> tuple[DataFrame, DataFrame]:
+        """Compare the members of each key with the one of highest order; all links, and the keys with several components."""
+        hub = members.groupBy("key").agg(F.max(F.struct(order.alias("order"), "id", "size", "part")).alias("hub"))
+        found = verified(members.join(hub, "key").where(nearby).select(F.col("hub.id").alias("a"), F.col("id").alias("b")))
         links = found if links is None else links.union(found)
         parts = scratch.save(connected_components(links, "a", "b"))
-        placed = still_open.drop("part").join(parts, F.col("id") == F.col("node"), "left").select("key", "id", "size", "order", F.coalesce("component", "id").alias("part"))
+        placed = members.drop("part").join(parts, F.col("id") == F.col("node"), "left").select("key", "id", "size", F.coalesce("component", "id").alias("part"))
         open_keys = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-        still_open = scratch.save(placed.join(open_keys, "key"))
+        return links, scratch.save(placed.join(open_keys, "key"))
 
-    # What is left is compared across components, document by document.
-    a, b = (still_open.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "size", "part")]) for side in "ab")
-    across = a.join(b, "key").where((F.col("a_id") < F.col("b_id")) & (F.col("a_part") != F.col("b_part")) & in_reach("a_size", "b_size"))
-    links = links.union(verified(across.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))))
+    # The document that shares most of its keys is near to the others.
+    weight = members.groupBy("id").agg(F.count(F.lit(1)).alias("order"))
+    links, still_open = meet_hubs(None, members.join(weight, "id").withColumn("part", F.col("id")), F.col("order"))
+
+    # The scarce shingles of the documents that are still under a key with another component.
+    left = scratch.save(still_open.select("id", "size", "part").distinct())
+    texts = documents.join(left.select(F.col("id").alias("doc_id"), "part"), "doc_id")
+    rows = texts.mapInArrow(_open_shingles(frequent), "shingle bigint, id bigint, part bigint")
+    scarce = scratch.save(rows.repartition("shingle").sortWithinPartitions("shingle", "id").mapInArrow(_share_scarce, "a bigint, b bigint, scarce bigint"))
+    scarce = scarce.groupBy("a", "b").agg(F.sum("scarce").alias("scarce"))
+    # An id with several texts has no one number of scarce shingles, so its pairs are all compared.
+    several = documents.groupBy(F.col("doc_id").alias("id")).count().where("count > 1").select("id", F.lit(True).alias("several"))
+    own = left.join(scarce.where("b is null").select(F.col("a").alias("id"), "scarce"), "id", "left").join(several, "id", "left")
+    own = scratch.save(own.select("id", "size", "part", F.when(F.col("several").isNull(), F.coalesce("scarce", F.lit(0))).alias("scarce")))
+    # An original has fewer of them than its edited copies, so it is nearer to each copy than these are to one another.
+    links, still_open = meet_hubs(links, still_open.join(own.select("id", "scarce"), "id"), -F.coalesce("scarce", "size"))
+
+    # What is left: documents of two components whose scarce shingles leave room for a link.
+    own = own.drop("part").join(still_open.select("id", "part").distinct(), "id")
+    a, b = (own.select(*[F.col(c).alias(f"{side}_{c}") for c in own.columns]) for side in "ab")
+
+    def may_link(shared: Column) -> Column:
+        rest = F.abs((F.col("a_size") - F.col("a_scarce")) - (F.col("b_size") - F.col("b_scarce")))
+        differ = F.col("a_scarce") + F.col("b_scarce") - 2 * shared + rest
+        return in_reach("a_size", "b_size") & F.coalesce(7 * differ <= F.col("a_size") + F.col("b_size"), F.lit(True))
+
+    sharing = scarce.where("b is not null").select(F.col("a").alias("a_id"), F.col("b").alias("b_id"), "scarce")
+    apart = F.col("a_part") != F.col("b_part")
+    sharing = sharing.join(a, "a_id").join(b, "b_id").where(apart & may_link(F.col("scarce"))).select("a_id", "b_id")
+    # Where more than a quarter of a set is scarce, no other set links without sharing some of it.
+    keyed = still_open.join(own.where("scarce is null or 4 * scarce <= size").select("id").distinct(), "id").select("key", "id")
+    others = keyed.join(a, F.col("id") == F.col("a_id")).drop("id").join(keyed.join(b, F.col("id") == F.col("b_id")).drop("id"), "key")
+    others = others.where((F.col("a_id") < F.col("b_id")) & apart & may_link(F.lit(0))).select("a_id", "b_id")
+    links = links.union(verified(sharing.union(others).toDF("a", "b")))
 
     copies = stands.where("rep <> doc_id").select(F.col("rep").alias("a"), F.col("doc_id").alias("b"))
     component = connected_components(links.union(copies), "a", "b")

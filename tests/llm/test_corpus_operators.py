@@ -130,6 +130,44 @@ def test_repeated_passages_of_rows_with_one_id_or_none(spark):
     assert left == Counter([(1, a, 0), (1, "", 4), (2, b, 0), (2, "new", 4), (None, c, 0), (None, "", 4), (None, "new", 4), (None, None, 0)])
 
 
+def test_edited_copies_that_link_only_with_one_another(spark):
+    """Many copies of one made-up text, each edited too much to link with it; some share their edits, or most of them."""
+    rng = np.random.default_rng(7)
+    base = [f"w{k}" for k in range(150)]
+    rows = [(0, " ".join(base))]
+    for family in range(60):
+        edited = list(base)
+        for at in rng.choice(150, 7 + family % 6, replace=False):
+            edited[at] = f"x{rng.integers(10**9)}"
+        rows.append((len(rows), " ".join(edited)))
+        for _ in range(family % 4):
+            again = list(edited)
+            for at in rng.choice(150, rng.integers(1, 6), replace=False):
+                again[at] = f"y{rng.integers(10**9)}"
+            rows.append((len(rows), " ".join(again)))
+    # Shorter and longer texts: parts of the original, and the original with more after it.
+    rows += [(len(rows) + k, " ".join(base[: 100 + 5 * k])) for k in range(9)]
+    rows += [(len(rows) + k, " ".join(base + [f"z{k}-{j}" for j in range(30 + 5 * k)])) for k in range(9)]
+    # Two texts under one id, both of which count.
+    rows.append((5, rows[40][1]))
+    sets = [(i, {tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)}) for i, t in rows]
+    root = {i: i for i, _ in rows}
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for n, (i, a) in enumerate(sets):
+        for j, b in sets[:n]:
+            if 100 * len(a & b) >= 75 * len(a | b):
+                low, high = sorted((find(i), find(j)))
+                root[high] = low
+    got = {(r.doc_id, r.component_id) for r in ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {(i, find(i)) for i, _ in rows}
+    assert len({find(i) for i, _ in rows}) > 20
+
+
 def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     a, b, c = (" ".join(words(k, 60)) for k in range(310, 313))
     rows = [(None, a), (7, a), (7, a), (5, f"{a} more"), (8, b), (8, c), (None, c), (None, b), (None, "alone"), (None, "alone"), (9, None)]
