@@ -20,9 +20,9 @@ Documents that meet under a key are compared with the one of them that shares mo
 about a bit per shingle, and if that allows a link, on their full texts. Equal sets are found by their hash and never
 compared.
 
-Keys whose documents are not in one component after that may hide links between the components. To compare all their
-documents would take the square of a large group of copies that fall just short of linking. What tells such copies
-apart is what each of them changed: shingles that only a few open documents have. Two documents either share such
+Keys whose documents are not in one component after that may hide links between the components. Where few documents
+share such a key, all of them are compared. With many, that would take the square of a large group of copies that fall
+just short of linking. What tells such copies apart is what each of them changed: shingles that only a few open documents have. Two documents either share such
 a scarce shingle, and are then found by it, or all scarce shingles of both are differences. The second kind of pair is
 compared only if these differences, and those that the numbers of other shingles imply, still allow a link. So no
 link between different texts is lost.
@@ -51,6 +51,8 @@ FREQUENT_KEPT = 200_000
 PARTS = 0.32
 #: A shingle is scarce if at most so many open documents have it. The number affects speed, never results.
 SCARCE = 8
+#: Keys with at most so many documents have all their pairs compared. The number affects speed, never results.
+FEW = 16
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -353,14 +355,22 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         links = found if links is None else links.union(found)
         parts = scratch.save(connected_components(links, "a", "b"))
         placed = members.drop("part").join(parts, F.col("id") == F.col("node"), "left").select("key", "id", "size", F.coalesce("component", "id").alias("part"))
-        open_keys = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
+        open_keys = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("held")).where("low < high").select("key", "held")
         return links, scratch.save(placed.join(open_keys, "key"))
 
     # The document that shares most of its keys is near to the others.
     weight = members.groupBy("id").agg(F.count(F.lit(1)).alias("order"))
     links, still_open = meet_hubs(None, members.join(weight, "id").withColumn("part", F.col("id")), F.col("order"))
 
-    # The scarce shingles of the documents that are still under a key with another component.
+    def sides(rows: DataFrame, *shared: str) -> list[DataFrame]:
+        return [rows.select(*shared, *[F.col(c).alias(f"{side}_{c}") for c in rows.columns if c not in shared]) for side in "ab"]
+
+    apart = F.col("a_part") != F.col("b_part")
+    a, b = sides(still_open.where(F.col("held") <= FEW).drop("held"), "key")
+    few = a.join(b, "key").where((F.col("a_id") < F.col("b_id")) & apart & in_reach("a_size", "b_size")).select("a_id", "b_id")
+
+    # The scarce shingles of the documents that are still under a key with many others.
+    still_open = still_open.where(F.col("held") > FEW)
     left = scratch.save(still_open.select("id", "size", "part").distinct())
     texts = documents.join(left.select(F.col("id").alias("doc_id"), "part"), "doc_id")
     rows = texts.mapInArrow(_open_shingles(frequent), "shingle bigint, id bigint, part bigint")
@@ -375,7 +385,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     # What is left: documents of two components whose scarce shingles leave room for a link.
     own = own.drop("part").join(still_open.select("id", "part").distinct(), "id")
-    a, b = (own.select(*[F.col(c).alias(f"{side}_{c}") for c in own.columns]) for side in "ab")
+    a, b = sides(own)
 
     def may_link(shared: Column) -> Column:
         rest = F.abs((F.col("a_size") - F.col("a_scarce")) - (F.col("b_size") - F.col("b_scarce")))
@@ -383,13 +393,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         return in_reach("a_size", "b_size") & F.coalesce(7 * differ <= F.col("a_size") + F.col("b_size"), F.lit(True))
 
     sharing = scarce.where("b is not null").select(F.col("a").alias("a_id"), F.col("b").alias("b_id"), "scarce")
-    apart = F.col("a_part") != F.col("b_part")
     sharing = sharing.join(a, "a_id").join(b, "b_id").where(apart & may_link(F.col("scarce"))).select("a_id", "b_id")
     # Where more than a quarter of a set is scarce, no other set links without sharing some of it.
     keyed = still_open.join(own.where("scarce is null or 4 * scarce <= size").select("id").distinct(), "id").select("key", "id")
     others = keyed.join(a, F.col("id") == F.col("a_id")).drop("id").join(keyed.join(b, F.col("id") == F.col("b_id")).drop("id"), "key")
     others = others.where((F.col("a_id") < F.col("b_id")) & apart & may_link(F.lit(0))).select("a_id", "b_id")
-    links = links.union(verified(sharing.union(others).toDF("a", "b")))
+    links = links.union(verified(few.union(sharing).union(others).toDF("a", "b")))
 
     copies = stands.where("rep <> doc_id").select(F.col("rep").alias("a"), F.col("doc_id").alias("b"))
     component = connected_components(links.union(copies), "a", "b")
