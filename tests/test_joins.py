@@ -134,6 +134,30 @@ def test_nearest_equals_brute_force(spark):
     assert got == want
 
 
+def test_nearest_keeps_pairs_of_points_and_sites_where_they_meet(spark, monkeypatch):
+    from parcelspark.operators import nearest
+
+    plans = []
+    write = nearest.cut_lineage
+
+    def recorded(df, label="cut"):
+        if label == "nearest":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, label)
+
+    monkeypatch.setattr(nearest, "cut_lineage", recorded)
+    points = spark.createDataFrame([("a", 145.0, -37.0), ("b", 145.3, -37.0), ("b", 145.1, -37.0)], "pid string, lon double, lat double")
+    sites = spark.createDataFrame(
+        [("Bus", "z", 145.01, -37.0), ("Bus", "y", 145.01, -37.0), ("Tram", None, 145.2, -37.0), ("Tram", "x", 145.2, -37.0)],
+        "label string, name string, lon double, lat double",
+    )
+    got = sorted((r.pid, r.label, round(r.dist_m), r.name) for r in nearest_by_label(points, sites, start_m=2000.0).collect())
+    # equal distances: the first name in text order, no name before any; an id with two places has its nearest of both
+    assert got == [("a", "Bus", 888, "y"), ("a", "Tram", 17761, None), ("b", "Bus", 7992, "y"), ("b", "Tram", 8880, None)]
+    assert plans and all("SortAggregate" not in p for p in plans)
+    assert all(p.count("Exchange hashpartitioning(pid") <= 1 for p in plans)
+
+
 def test_centre_groups_take_the_farthest_of_their_categories(spark):
     from parcelspark.plans.proximity import centre_proximity
     from parcelspark.sources.layers import parse_layer
