@@ -146,3 +146,18 @@ def test_hull_fast_path_agrees_with_exact_path(spark):
     df = G.with_geometry(spark.createDataFrame(rows, "w string"), "w", "g")
     h = kernels.hull_measures(df.withColumn("f", kernels.flat_rings(F.col("g"))), "f", ["w"]).collect()
     assert [(round(r.hull_area, 9), r.hull_vertices) for r in h] == [(100, 4), (100, 4), (100, 4), (52, 5), (100, 4)]
+
+
+def test_point_inside_reads_vertices_without_building_edges(spark):
+    from parcelspark.functions.predicates import point_strictly_inside
+    from parcelspark.sources.layers import parse_layer
+
+    two = "MULTIPOLYGON (((0 0, 10 0, 10 10, 0 10, 0 0), (4 4, 6 4, 6 6, 4 6, 4 4)), ((20 0, 30 0, 25 10, 20 0)))"
+    places = [(2.0, 2.0, True), (5.0, 5.0, False), (4.0, 5.0, False), (0.0, 5.0, False), (10.0, 10.0, False),
+              (25.0, 5.0, True), (20.0, 9.0, False), (15.0, 5.0, False), (2.0, 4.0, True)]
+    df = parse_layer(spark.createDataFrame([(two, *p) for p in places], "geometry string, x double, y double, inside boolean"), 3111)
+    df = df.localCheckpoint()
+    out = df.select("inside", point_strictly_inside(F.col("geom"), F.col("x"), F.col("y")).alias("got"))
+    assert [r.got for r in out.collect()] == [r.inside for r in out.collect()]
+    assert "named_struct" not in out._jdf.queryExecution().optimizedPlan().toString()
+
