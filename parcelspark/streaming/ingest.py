@@ -31,18 +31,19 @@ def ingest_parcels(
     table_path: str,
     checkpoint: str,
     file_glob: str = "parcels*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the stream until all available input is in the table, then return the table.
 
     ``source_dir`` is the folder new parcel files land in; ``file_glob``
-    selects them by name.
+    selects them by name. Each step of the stream takes ``max_files_per_trigger``
+    of them, by default one for every core.
     """
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
     stream = (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFilesPerTrigger", max_files_per_trigger or spark.sparkContext.defaultParallelism)
         .parquet(source_dir)
     )
     out = with_geometry_ok(stream.select(*PARCEL_COLUMNS))

@@ -40,3 +40,25 @@ def test_restart_neither_loses_nor_repeats(spark, data_dir):
     ok = out.groupBy("geometry_ok").count().collect()
     assert {r.geometry_ok for r in ok} == {True, False}
     assert out.filter(F.col("geometry").isNull() & F.col("geometry_ok")).count() == 0
+
+
+def test_a_layer_may_be_one_file_or_a_folder_of_files(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from parcelspark.plans.jobs import parcel_layer_stream_ingest
+
+    def rows(start, n):
+        table = {c: [f"{c}{i}" for i in range(start, start + n)] for c in PARCEL_COLUMNS}
+        return pa.table(table | {"ufi": list(range(start, start + n)), "geometry": ["POLYGON ((0 0, 1 0, 1 1, 0 0))"] * n})
+
+    one, many = tmp_path / "one", tmp_path / "many"
+    one.mkdir()
+    (many / "parcels.parquet").mkdir(parents=True)
+    pq.write_table(rows(0, 5), one / "parcels.parquet")
+    pq.write_table(rows(0, 2), many / "parcels.parquet" / "part-0.parquet")
+    pq.write_table(rows(2, 3), many / "parcels.parquet" / "part-1.parquet")
+    for folder in (one, many):
+        got = parcel_layer_stream_ingest(spark, str(folder))
+        assert sorted(r.ufi for r in got.collect()) == [0, 1, 2, 3, 4] and got.where("geometry_ok").count() == 5
+
