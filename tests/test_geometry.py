@@ -159,5 +159,5 @@ def test_point_inside_reads_vertices_without_building_edges(spark):
     df = df.localCheckpoint()
     out = df.select("inside", point_strictly_inside(F.col("geom"), F.col("x"), F.col("y")).alias("got"))
     assert [r.got for r in out.collect()] == [r.inside for r in out.collect()]
-    assert "named_struct" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert "x1" not in out._jdf.queryExecution().optimizedPlan().toString()
 
