@@ -78,6 +78,25 @@ def test_low_zooms_show_all_tiers(spark):
     assert shown - thinned == {(8, "Tier 5 - Low"), (9, "Tier 5 - Low")}
 
 
+def test_tile_features_are_made_in_one_pass(spark):
+    from parcelspark.plans import tiles
+
+    # Around the corner that four tiles of zoom 12 share: one lot inside a tile, one across all four.
+    side = 2 * tiles.HALF / 2**12
+    rows = [("in", box(1000, 1000, 1100, 1100)), ("across", box(-2000, -2000, 2000, 2000))]
+    rows = [(i, "Tier 3 - Good", w, *ends) for (i, w), ends in zip(rows, [(1000.0, 1000.0, 1100.0, 1100.0), (-2000.0, -2000.0, 2000.0, 2000.0)], strict=True)]
+    layer = spark.createDataFrame(rows, "parcel_id string, suitability_tier string, merc_wkt string, merc_xmin double, merc_ymin double, merc_xmax double, merc_ymax double")
+    features = tiles.tile_features(layer, layer.select("parcel_id", "suitability_tier"), zooms=(12, 13))
+    assert features.inputFiles() == []  # nothing is written on the way
+    found = {(r.z, r.x, r.y, r.parcel_id): r.tile_geom.bbox for r in features.collect()}
+    assert {k[:3] for k in found if k[3] == "across"} == {(z, 2 ** (z - 1) - i, 2 ** (z - 1) - j) for z in (12, 13) for i in (0, 1) for j in (0, 1)}
+    inside = found[12, 2048, 2047, "in"]
+    unit = tiles.EXTENT / side
+    assert (inside.xmin, inside.xmax) == (round(1000 * unit), round(1100 * unit))
+    across = found[12, 2048, 2047, "across"]
+    assert (across.xmin, across.ymax) == (-tiles.CLIP_BUFFER, tiles.EXTENT + tiles.CLIP_BUFFER)
+
+
 def test_tile_encoding_round_trip(spark):
     from parcelspark.plans import tiles
     from parcelspark.functions import geometry as G
