@@ -97,6 +97,28 @@ def test_tile_features_are_made_in_one_pass(spark):
     assert (across.xmin, across.ymax) == (-tiles.CLIP_BUFFER, tiles.EXTENT + tiles.CLIP_BUFFER)
 
 
+def test_tile_of_many_features_is_joined_at_once(spark):
+    from parcelspark.operators import shapes
+    from parcelspark.plans import tiles
+
+    names = [n for n, _ in tiles.TILE_PROPERTIES if n != "parcel_id"]
+    shown = "POLYGON ((0 0, 0 0, 100 0, 100 100, 0 100, 0 0), (20 20, 40 20, 40 40, 20 40, 20 20), (5 5, 6 6, 7 7, 5 5))"
+    rows = [(14, 1, 2, f"p{k:03}", shown if k % 2 else "POLYGON ((0 0, 5 5, 9 9, 0 0))") for k in range(300)]
+    kinds = {"string": "string", "int": "int", "bool": "boolean", "float": "float"}
+    df = shapes.with_geometry(spark.createDataFrame(rows, "z int, x long, y long, parcel_id string, w string"), "w", "tile_geom", 3857)
+    df = df.selectExpr("z", "x", "y", "parcel_id", "tile_geom", *[f"cast(null as {kinds[k]}) {n}" for n, k in tiles.TILE_PROPERTIES if n in names])
+    tile = tiles.tile_pyramid(df)
+    assert "lambdafunction" not in tile._jdf.queryExecution().toString()  # a fold would copy the tile for every feature
+    found = tiles.decode_tile(bytes(tile.first().mvt))
+    assert [f["properties"] for f in found] == [{"parcel_id": r[3]} for r in rows]
+
+    def area(ring):
+        return sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(ring, ring[1:], strict=False)) / 2
+
+    # Repeated points and rings without an area are left out; a hole turns the other way.
+    assert [[area(r) for r in f["rings"]] for f in found] == [[10000, -400] if k % 2 else [] for k in range(300)]
+
+
 def test_tile_encoding_round_trip(spark):
     from parcelspark.plans import tiles
     from parcelspark.functions import geometry as G
