@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from parcelspark.functions import geometry as G
 from parcelspark.plans import jobs, matching, reports, sites
 from parcelspark.plans import scoring as sc
 
@@ -96,3 +97,18 @@ def test_lists_and_exports_follow_the_filters(spark, data_dir):
     assert 0 < wanted < jobs.top_candidates(spark, layers, 10_000).count()
     for job in (jobs.top_candidates, jobs.list_parcels_page, jobs.export_candidates_geojson, jobs.export_candidates_ndjson):
         assert job(spark, layers, shown=shown).count() == wanted
+
+
+def test_lists_write_no_outlines(spark, monkeypatch):
+    """A list shows no outlines, so the table that holds all of them as text is not made for it."""
+    kinds = {"centroid_lon": "double", "centroid_lat": "double", "suitability_score": "int"}
+    measures = ("area_sqm", "perimeter_m", "longest_shared_boundary_m", "nearest_any_pt_m", "compactness_index", "aspect_ratio", "elongation_index")
+    values = {"parcel_id": "id", "suitability_score": "id * 10", "centroid_lon": "if(id = 3, null, 145)", "centroid_lat": "-37"}
+    columns = [f"cast({values.get(c, 'null')} as {'double' if c in measures else kinds.get(c, 'string')}) {c}" for c in sc.CANDIDATE_COLUMNS]
+    cands = spark.range(5).selectExpr(*columns, "'POINT (2500000 2500000)' wkt")
+    monkeypatch.setattr(jobs, "_candidates", lambda *_: G.with_geometry(cands, "wkt", "geom", 3111))
+    for job in (jobs.top_candidates,):
+        found = job(spark, "own rows", 3)
+        assert found.inputFiles() == []
+        assert [r.parcel_id for r in found.orderBy("position").collect()] == ["4", "2", "1"]
+    assert jobs.candidates_flat_export(spark, "own rows").where("geometry_wkt like 'POINT%'").count() == 4
