@@ -107,7 +107,7 @@ def test_lists_write_no_outlines(spark, monkeypatch):
     columns = [f"cast({values.get(c, 'null')} as {'double' if c in measures else kinds.get(c, 'string')}) {c}" for c in sc.CANDIDATE_COLUMNS]
     cands = spark.range(5).selectExpr(*columns, "'POINT (2500000 2500000)' wkt")
     monkeypatch.setattr(jobs, "_candidates", lambda *_: G.with_geometry(cands, "wkt", "geom", 3111))
-    for job in (jobs.top_candidates,):
+    for job in (jobs.top_candidates, jobs.list_parcels_page):
         found = job(spark, "own rows", 3)
         assert found.inputFiles() == []
         assert [r.parcel_id for r in found.orderBy("position").collect()] == ["4", "2", "1"]
