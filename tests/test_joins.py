@@ -114,6 +114,19 @@ def test_grid_pairs_equal_brute_force(spark, base):
     assert got == want
 
 
+def test_grid_pairs_join_once_where_no_right_box_is_finer(spark):
+    def boxes(key, side):
+        box = F.struct(F.col("id").cast("double").alias("xmin"), F.lit(0.0).alias("ymin"), (F.col("id") + side).alias("xmax"), F.lit(side).alias("ymax"))
+        return spark.range(0, 1000, 25).select(F.col("id").alias(key), box.alias(f"{key}_box"))
+
+    for left, right, joins in ((1.0, 1.0, 1), (1.0, 900.0, 1), (900.0, 1.0, 1)):
+        pairs = grid_pairs(boxes("l", left), boxes("r", right), "l_box", "r_box")
+        assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Join ") == joins
+        assert pairs.count() == sum(a <= b + right and b <= a + left for a in range(0, 1000, 25) for b in range(0, 1000, 25))
+    known = grid_pairs(boxes("l", 1.0), boxes("r", 1.0), "l_box", "r_box", longest=1.0)
+    assert sorted(known.select("l", "r").collect()) == sorted(grid_pairs(boxes("l", 1.0), boxes("r", 1.0), "l_box", "r_box").select("l", "r").collect())
+
+
 def test_nearest_equals_brute_force(spark):
     rnd = random.Random(3)
     pts = [(f"p{i}", 144 + rnd.uniform(-1, 1), -37 + rnd.uniform(-1, 1)) for i in range(200)]
