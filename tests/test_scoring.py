@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from parcelspark.plans import scoring as sc
 
+from .helpers import box, parcels
+
 ALL_TRUE = dict(
     zone_code="GRZMUZ", within_800m_train=True, within_800m_tram=False, within_400m_bus=True, within_800m_ac=True,
     within_800m_mac=True, below_min_area_500=True, below_min_area_300=True, below_frontage_15m=True, narrow_lot=True,
@@ -59,3 +61,14 @@ def test_rank_equals_window_rank(spark):
     got = {r.parcel_id: r.rank for r in sc.rank_by_score(df).collect()}
     want = {r.parcel_id: r.rk for r in df.select("parcel_id", F.rank().over(Window.orderBy(F.desc("suitability_score"))).alias("rk")).collect()}
     assert got == want
+
+
+def test_flat_candidates_project_an_outline_once(spark):
+    row = parcels(spark, [("1", box(2500000, 2500000, 2500020, 2500030))]).select("geom")
+    for name in sc.CANDIDATE_COLUMNS:
+        row = row.withColumn(name, F.lit(1.0))
+    flat = sc.flat_candidates(row).select("geometry_wkt", "geom_ll")
+    assert flat._jdf.queryExecution().optimizedPlan().toString().count("ATAN2") == 1
+    got = flat.first()
+    assert got.geometry_wkt.startswith("POLYGON ((145") and got.geometry_wkt.count(",") == 4
+    assert got.geom_ll.srid == 4326
