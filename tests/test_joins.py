@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelspark.functions.sphere import haversine_m
+from parcelspark.operators import grid
 from parcelspark.operators.grid import grid_pairs
 from parcelspark.operators.nearest import nearest_by_label
 from parcelspark.plans import features as feat
@@ -94,6 +95,20 @@ def test_frontage_standard_lot(spark):
     assert fro["2"].num_road_frontages == 1 and fro["2"].has_laneway_access
 
 
+def test_adjacency_copies_few_outlines(spark, monkeypatch):
+    f = _features(spark, [(str(i), box(25 * (i % 20), 30 * (i // 20), 25 * (i % 20) + 25, 30 * (i // 20) + 30)) for i in range(400)])
+    sizes = []
+
+    def spy(*args, **options):
+        sizes.append(options["base"])
+        return grid_pairs(*args, **options)
+
+    monkeypatch.setattr(topo, "grid_pairs", spy)
+    assert topo.parcel_adjacency(f).count() == 2 * 20 * 19 + 2 * 19 * 19
+    copies = grid._explode_cells(f.select(F.col("geom.bbox").alias("b")).withColumn(grid._LVL, F.lit(0)), "b", 0.0, sizes[0], 4)
+    assert copies.count() < 2 * 400
+
+
 @pytest.mark.parametrize("base", [1.0, 7.0, 50.0])
 def test_grid_pairs_equal_brute_force(spark, base):
     rnd = random.Random(7)
