@@ -11,6 +11,7 @@ from parcelspark.operators.grid import grid_pairs
 from parcelspark.operators.nearest import nearest_by_label
 from parcelspark.plans import features as feat
 from parcelspark.plans import frontage as fr
+from parcelspark.plans import overlays as ov
 from parcelspark.plans import topology as topo
 from parcelspark.session import cut_lineage
 from parcelspark.sources.layers import parse_layer
@@ -95,7 +96,8 @@ def test_frontage_standard_lot(spark):
     assert fro["2"].num_road_frontages == 1 and fro["2"].has_laneway_access
 
 
-def test_adjacency_copies_few_outlines(spark, monkeypatch):
+@pytest.mark.parametrize("module", [topo, ov])
+def test_joins_of_areas_copy_few_outlines(spark, monkeypatch, module):
     f = _features(spark, [(str(i), box(25 * (i % 20), 30 * (i // 20), 25 * (i % 20) + 25, 30 * (i // 20) + 30)) for i in range(400)])
     sizes = []
 
@@ -103,8 +105,12 @@ def test_adjacency_copies_few_outlines(spark, monkeypatch):
         sizes.append(options["base"])
         return grid_pairs(*args, **options)
 
-    monkeypatch.setattr(topo, "grid_pairs", spy)
-    assert topo.parcel_adjacency(f).count() == 2 * 20 * 19 + 2 * 19 * 19
+    monkeypatch.setattr(module, "grid_pairs", spy)
+    if module is topo:
+        assert topo.parcel_adjacency(f).count() == 2 * 20 * 19 + 2 * 19 * 19
+    else:
+        areas = f.select(F.col("parcel_id").alias("overlay_ufi"), "zone_code", "geom")
+        assert ov.overlay_spatial_join(f, areas).count() == 400 + 2 * (2 * 20 * 19 + 2 * 19 * 19)
     copies = grid._explode_cells(f.select(F.col("geom.bbox").alias("b")).withColumn(grid._LVL, F.lit(0)), "b", 0.0, sizes[0], 4)
     assert copies.count() < 2 * 400
 
